@@ -14,6 +14,7 @@ from kilowave import contract as C
 from kilowave.functions.enrich import derive_current, derive_device_events
 from kilowave.functions.ids import stable_event_id
 from kilowave.functions.time import align_interval, forecast_slot, tariff_band
+from kilowave.operators.ordering import with_positions
 
 EVENT_NAMESPACE = "6f1c2d3e-4b5a-5c6d-8e7f-0a1b2c3d4e5f"
 LOG_PARTITIONS = 16
@@ -81,28 +82,12 @@ def partition_of(msg_key: Column, partitions: int = LOG_PARTITIONS) -> Column:
 def assign_log_partitions(messages: DataFrame, partitions: int = LOG_PARTITIONS) -> DataFrame:
     """Place messages in log partitions with dense positions.
 
-    Positions follow (read_at, read_id) within each partition.  Instead of
-    one window per log partition (which would put a hot partition in a
-    single task), messages are range-sorted across all tasks, each task
-    counts its rows per log partition, and a running sum over that small
-    count table turns local row numbers into global positions.
+    The partition is a hash of the key alone; positions follow
+    (read_at, read_id) within each partition and are computed without
+    pulling a (possibly hot) partition into one task.
     """
     placed = messages.withColumn("log_partition", partition_of(F.col("msg_key"), partitions))
-    order = ["log_partition", "read_at", "read_id"]
-    sorted_ = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    local = sorted_.withColumn("_task", F.spark_partition_id()) \
-                   .withColumn("_row", F.monotonically_increasing_id())
-    segments = (local.groupBy("_task", "log_partition")
-                .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")))
-    from pyspark.sql.window import Window
-    w = (Window.partitionBy("log_partition").orderBy("_task")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    segments = segments.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    return (local.join(segments.select("_task", "log_partition", "_first", "_before"),
-                       ["_task", "log_partition"])
-            .withColumn("position", (F.col("_before") + F.col("_row") - F.col("_first"))
-                        .cast("bigint"))
-            .drop("_task", "_row", "_first", "_before"))
+    return with_positions(placed, ["read_at", "read_id"], group="log_partition")
 
 
 def check_publish_limits(placed: DataFrame, batch_size: int = BATCH_SIZE,

@@ -118,7 +118,14 @@ class Lakehouse:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        """Current rows of a table.
+
+        The cached file listing is refreshed first: streaming batches write
+        through their own session, whose writes do not invalidate this one.
+        """
+        name = self.name(layer, table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def count(self, layer: str, table: str) -> int:
         return self.table(layer, table).count()
