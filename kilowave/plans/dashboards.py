@@ -103,3 +103,51 @@ def persistence_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:
     return FC.forecast_error(forecasts(spark, source_dir), silver(spark, source_dir), 1.5)
+
+
+# Reference SQL (DuckDB, input tables as views) for the stored-forecast views.
+FORECAST_KPIS_SQL = """
+SELECT count(*) AS predictions, count(DISTINCT meter_id) AS meters_forecast,
+       round(avg(prediction_kwh), 4) AS avg_forecast_kwh,
+       round(min(prediction_kwh), 4) AS min_forecast_kwh,
+       round(max(prediction_kwh), 4) AS max_forecast_kwh,
+       max(model_version) AS model_version,
+       min(interval_start_utc) AS first_forecast_interval,
+       max(interval_start_utc) AS last_forecast_interval
+FROM meter_forecasts
+"""
+
+TOP_FORECASTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY prediction_kwh DESC, model_version, meter_id,
+                                        interval_start_utc, scored_at) AS INTEGER) AS rank,
+       model_version, meter_id, interval_start_utc, prediction_kwh, scored_at
+FROM meter_forecasts
+ORDER BY rank
+LIMIT 100
+"""
+
+PREVIEW_FORECASTS_SQL = """
+SELECT meter_id, model_version, interval_start_utc, prediction_kwh, scored_at
+FROM meter_forecasts
+ORDER BY meter_id, model_version, interval_start_utc, scored_at, prediction_kwh
+LIMIT 100
+"""
+
+RECENT_PREDICTIONS_SQL = """
+SELECT model_version, meter_id, interval_start_utc, round(prediction_kwh, 4) AS prediction_kwh,
+       scored_at
+FROM meter_forecasts
+ORDER BY scored_at DESC, model_version, meter_id, interval_start_utc, prediction_kwh DESC
+LIMIT 25
+"""
+
+DASHBOARD_PREDICTIONS_SQL = """
+SELECT meter_id, prediction_kwh, interval_start_utc
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id
+                               ORDER BY interval_start_utc DESC, scored_at DESC,
+                                        prediction_kwh DESC) AS rn
+  FROM meter_forecasts
+  WHERE model_version = 'gbt-v10')
+WHERE rn = 1
+"""

@@ -77,3 +77,34 @@ def publish_head_end_reads(spark: SparkSession, source_dir: str,
             .join(written.select("log_partition", "log_offset"), ["log_partition", "log_offset"],
                   "left_semi")
             .select("read_id", "msg_key", "msg_value", "log_partition", "log_offset"))
+
+
+# Reference SQL (DuckDB, input tables as views) for the read enrichments.
+ALIGN_INTERVALS_SQL = """
+SELECT read_id, meter_id, read_at,
+       make_timestamp(CAST(floor((epoch_us(read_at) - 900000000) / 900000000) AS BIGINT)
+                      * 900000000) AS interval_start_utc,
+       make_timestamp(CAST(floor((epoch_us(read_at) - 900000000) / 900000000) AS BIGINT)
+                      * 900000000 + 900000000) AS interval_end_utc
+FROM head_end_reads
+"""
+
+TARIFF_BAND_SQL = """
+SELECT read_id, interval_start_utc,
+       CASE WHEN hour(interval_start_utc) BETWEEN 17 AND 21 THEN 'PEAK'
+            WHEN hour(interval_start_utc) BETWEEN 7 AND 16 THEN 'SHOULDER'
+            ELSE 'OFF_PEAK' END AS tariff_code
+FROM (
+  SELECT read_id,
+         make_timestamp(CAST(floor((epoch_us(read_at) - 900000000) / 900000000) AS BIGINT)
+                        * 900000000) AS interval_start_utc
+  FROM head_end_reads)
+"""
+
+DERIVE_DEVICE_EVENTS_SQL = """
+SELECT read_id,
+       list_filter([CASE WHEN outage_minutes > 0 THEN 'OUTAGE_RESTORED' END,
+                    CASE WHEN tamper_flag THEN 'TAMPER_ALERT' END], x -> x IS NOT NULL)
+         AS device_events
+FROM head_end_reads
+"""

@@ -45,3 +45,15 @@ def commit_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     msgs, commits = _tables(spark, source_dir)
     return M.consumer_lag(msgs, commits, 10_000)
+
+
+# Reference SQL (DuckDB, input tables as views) stating what latest_offsets returns.
+LATEST_OFFSETS_SQL = """
+SELECT consumer_group, log_partition, off AS last_offset, committed_at
+FROM (
+  SELECT consumer_group, log_partition, CAST(last_offset AS BIGINT) AS off, committed_at,
+         row_number() OVER (PARTITION BY consumer_group, log_partition
+                            ORDER BY committed_at DESC, CAST(last_offset AS BIGINT) DESC) AS rn
+  FROM consumer_commits)
+WHERE rn = 1
+"""
