@@ -104,7 +104,7 @@ FROM (
 DERIVE_DEVICE_EVENTS_SQL = """
 SELECT read_id,
        list_filter([CASE WHEN outage_minutes > 0 THEN 'OUTAGE_RESTORED' END,
-                    CASE WHEN tamper_flag THEN 'TAMPER_ALERT' END], x -> x IS NOT NULL)
+                    CASE WHEN tamper_flag THEN 'TAMPER_ALERT' END], lambda x: x IS NOT NULL)
          AS device_events
 FROM head_end_reads
 """
