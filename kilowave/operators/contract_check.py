@@ -23,13 +23,20 @@ _INTEGER_FIELDS = ("interval_minutes", "outage_minutes")
 _CONSTANTS = dict(C.CONTRACT_CONSTANTS, interval_minutes=C.INTERVAL_MINUTES)
 
 
-def _field_violation(name: str, dtype: T.DataType, v: Column) -> Column:
-    """True when field ``name`` of the parsed body breaks the contract."""
-    kind = F.schema_of_variant(v)
-    present = v.isNotNull() & (kind != "VOID")
-    is_null = v.isNotNull() & (kind == "VOID")
-    text = F.try_variant_get(v, "$", "string")
-    number = F.try_variant_get(v, "$", "double")
+def _field_columns(name: str, v: Column) -> list[Column]:
+    """Per-field facts computed once: JSON kind, text value, numeric value."""
+    return [F.schema_of_variant(v).alias(f"{name}__k"),
+            F.try_variant_get(v, "$", "string").alias(f"{name}__s"),
+            F.try_variant_get(v, "$", "double").alias(f"{name}__d"),
+            v.isNotNull().alias(f"{name}__p")]
+
+
+def _field_violation(name: str, dtype: T.DataType) -> Column:
+    """True when field ``name`` breaks the contract, from its facts."""
+    kind, text, number = F.col(f"{name}__k"), F.col(f"{name}__s"), F.col(f"{name}__d")
+    given = F.col(f"{name}__p")
+    present = given & (kind != "VOID")
+    is_null = given & (kind == "VOID")
 
     if isinstance(dtype, T.StringType) or isinstance(dtype, T.TimestampType):
         type_ok = kind == "STRING"
@@ -40,7 +47,7 @@ def _field_violation(name: str, dtype: T.DataType, v: Column) -> Column:
     elif isinstance(dtype, T.BooleanType):
         type_ok = kind == "BOOLEAN"
     else:
-        items = F.try_variant_get(v, "$", "array<string>")
+        items = F.from_json(text, "array<string>")
         type_ok = (kind.isin("ARRAY<STRING>", "ARRAY<VOID>")
                    & F.forall(items, lambda x: x.isNotNull()))
 
@@ -67,19 +74,26 @@ def _field_violation(name: str, dtype: T.DataType, v: Column) -> Column:
     return F.coalesce(bad, F.lit(True))
 
 
-def contract_violations(body: Column) -> Column:
-    """Sorted names of the fields that break the contract; ``$body`` when the
-    body is not a JSON object."""
-    fields = F.from_json(body, _VARIANT_SCHEMA, {"mode": "PERMISSIVE"})
-    names = [F.when(_field_violation(n, t, fields[n]), F.lit(n)) for n, t in C.READING_FIELDS]
-    per_field = F.array_sort(F.array_distinct(F.array_compact(F.array(*names))))
-    return F.when(F.coalesce(json_kind(body) == "object", F.lit(False)), per_field) \
-            .otherwise(F.array(F.lit("$body")))
-
-
 def validate_contract(bronze: DataFrame) -> DataFrame:
-    """Per Bronze row: contract violations and whether there are none."""
-    violations = contract_violations(F.col("raw_value"))
-    return (bronze.select("stream_partition", "stream_offset", violations.alias("violations"))
+    """Per Bronze row: sorted names of the fields that break the contract
+    (``$body`` alone when the body is not a JSON object) and whether there
+    are none.
+
+    The body is parsed once into per-field variants; each field's JSON kind
+    and values are then projected once, so the checks reuse them instead of
+    re-deriving them per rule.
+    """
+    body = F.col("raw_value")
+    parsed = bronze.select(
+        "stream_partition", "stream_offset",
+        F.coalesce(json_kind(body) == "object", F.lit(False)).alias("_object"),
+        F.from_json(body, _VARIANT_SCHEMA, {"mode": "PERMISSIVE"}).alias("_v"))
+    facts = parsed.select("stream_partition", "stream_offset", "_object",
+                          *[c for n in C.READING_COLUMNS
+                            for c in _field_columns(n, F.col(f"_v.{n}"))])
+    names = [F.when(_field_violation(n, t), F.lit(n)) for n, t in C.READING_FIELDS]
+    per_field = F.array_sort(F.array_compact(F.array(*names)))
+    violations = F.when(F.col("_object"), per_field).otherwise(F.array(F.lit("$body")))
+    return (facts.select("stream_partition", "stream_offset", violations.alias("violations"))
             .select("stream_partition", "stream_offset",
                     (F.size("violations") == 0).alias("is_valid"), "violations"))
