@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilowave.operators import forecasts as FC
 from kilowave.operators import kpis as K
@@ -16,6 +17,16 @@ from kilowave.sources.files import read_table
 DASHBOARD_VERSION = "gbt-v10"
 
 
+def publish(spark: SparkSession, table: str, df: DataFrame) -> DataFrame:
+    """Overwrite a Gold dashboard table with ``df`` (rows and schema) in a
+    fresh lakehouse folder and return the stored rows."""
+    from kilowave.sources.tables import Lakehouse
+    from kilowave.session import run_root
+    root = run_root(spark, "dashboards")
+    lake = Lakehouse(spark, "kw_" + root.rsplit("-", 1)[-1], root)
+    return lake.replace_table("gold", table, df)
+
+
 def forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
     use_utc(spark)
     return read_table(spark, source_dir, "meter_forecasts")
@@ -40,8 +51,13 @@ def forecast_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_layer_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 29-row text KPI catalog of every layer."""
     s = silver(spark, source_dir)
-    return K.layer_kpis(bronze(spark, source_dir), s, R.interval_usage(s),
+    kpis = K.layer_kpis(bronze(spark, source_dir), s, R.interval_usage(s),
                         forecasts(spark, source_dir))
+    order = {(layer, label): i for i, (layer, label, _, _) in enumerate(K.KPI_CATALOG)}
+    stored = publish(spark, "layer_kpis", kpis)
+    rank = F.create_map(*[x for (layer, label), i in order.items()
+                          for x in (F.lit(f"{layer}|{label}"), F.lit(i))])
+    return stored.orderBy(rank[F.concat_ws("|", "layer", "kpi")]).select("layer", "kpi", "value")
 
 
 def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,16 +67,21 @@ def layer_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dashboard_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver(spark, source_dir)
-    return K.dashboard_metrics(bronze(spark, source_dir), s, R.interval_usage(s),
-                               forecasts(spark, source_dir))
+    return publish(spark, "dashboard_metrics",
+                   K.dashboard_metrics(bronze(spark, source_dir), s, R.interval_usage(s),
+                                       forecasts(spark, source_dir)))
 
 
 def bronze_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.bronze_categories(bronze(spark, source_dir))
+    stored = publish(spark, "dashboard_bronze_categories",
+                     K.bronze_categories(bronze(spark, source_dir)))
+    return stored.orderBy(F.col("events").desc(), "service_point_type", "customer_segment")
 
 
 def dashboard_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.dashboard_segments(R.interval_usage(silver(spark, source_dir)))
+    stored = publish(spark, "dashboard_segments",
+                     K.dashboard_segments(R.interval_usage(silver(spark, source_dir))))
+    return stored.orderBy(F.col("kwh").desc(), "customer_segment")
 
 
 def latest_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +102,8 @@ def quarantine_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dashboard_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return FC.dashboard_predictions(forecasts(spark, source_dir), DASHBOARD_VERSION)
+    return publish(spark, "dashboard_predictions",
+                   FC.dashboard_predictions(forecasts(spark, source_dir), DASHBOARD_VERSION))
 
 
 def recent_predictions(spark: SparkSession, source_dir: str) -> DataFrame:

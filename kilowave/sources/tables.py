@@ -112,6 +112,16 @@ class Lakehouse:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) "
                            f"USING parquet{partitioned}")
 
+    def replace_table(self, layer: str, table: str, df: DataFrame) -> DataFrame:
+        """Overwrite a derived table with ``df``'s rows and schema (dashboard
+        and KPI tables), creating its layer database if needed; returns the
+        stored table."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} "
+                       f"LOCATION '{self.root}/{layer}'")
+        name = self.name(layer, table)
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
+        return self.spark.table(name)
+
     def reset(self) -> None:
         """Drop the eleven tables (their data goes with them)."""
         for layer, table in LAYER_TABLES:
