@@ -119,8 +119,16 @@ def preview_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def persistence_forecasts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persistence baseline forecasts, upserted into the predictions table
+    on (model version, meter, interval); returns that version's rows."""
     from kilowave.operators.features import usable_readings
-    return FC.persistence_forecasts(usable_readings(silver(spark, source_dir)))
+    from kilowave.plans.refresh import new_lakehouse
+    baseline = FC.persistence_forecasts(usable_readings(silver(spark, source_dir)))
+    lake = new_lakehouse(spark, "baseline")
+    lake.upsert("ml", "meter_predictions", baseline, list(FC.PREDICTION_KEYS))
+    return (lake.table("ml", "meter_predictions")
+            .where(F.col("model_version") == FC.PERSISTENCE_VERSION)
+            .select(*FC.PREDICTION_COLUMNS))
 
 
 def forecast_error(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kilowave.operators import monitors as M
 from kilowave.session import use_utc
@@ -32,14 +33,20 @@ def read_after_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def commit_offsets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Commit rows for the whole log read as one batch by a new group.
+    """Land the whole log as one batch for a new group, then append its
+    commit rows; returns the commit rows as stored.
 
-    Storage jobs append these only after Bronze is written (see
-    ``plans.refresh.ingest_bronze``); here the rows themselves are returned.
+    The commit is appended only after the Bronze write has succeeded, so a
+    failure in between leaves the batch uncommitted and it is read again.
     """
+    from kilowave.plans.refresh import BRONZE_KEYS, new_lakehouse
     use_utc(spark)
     msgs = read_table(spark, source_dir, "meter_messages")
-    return L.commit_rows(msgs, NEW_GROUP)
+    lake = new_lakehouse(spark, "commit")
+    lake.insert_if_absent("bronze", "meter_reading", L.land_bronze(msgs), BRONZE_KEYS)
+    lake.append("bronze", "stream_consumer_checkpoint", L.commit_rows(msgs, NEW_GROUP))
+    return lake.table("bronze", "stream_consumer_checkpoint").where(
+        F.col("consumer_group") == NEW_GROUP)
 
 
 def consumer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
