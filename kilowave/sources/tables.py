@@ -197,9 +197,15 @@ class Lakehouse:
         change.  The source is deduplicated on the key first.  Returns the
         number of rows inserted."""
         keys = list(keys)
-        fresh = (source.dropDuplicates(keys)
-                 .join(self.table(layer, table).select(*keys), keys, "left_anti"))
-        fresh = fresh.checkpoint()
+        source = source.dropDuplicates(keys).checkpoint()
+        stored = self.table(layer, table).select(*keys)
+        part = self.partition_column(layer, table)
+        if part in keys:
+            # Only the partitions the source touches can hold its keys, so the
+            # stored-key scan is pruned to them (e.g. the batch's log partitions).
+            values = [r[0] for r in source.select(part).distinct().collect()]
+            stored = stored.where(F.col(part).isin(values))
+        fresh = source.join(stored, keys, "left_anti").checkpoint()
         n = fresh.count()
         if n:
             self.append(layer, table, fresh)
