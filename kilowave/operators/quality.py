@@ -166,7 +166,10 @@ def superseded_readings(checked: DataFrame) -> DataFrame:
     """
     valid = checked.where(F.col("validation_reason") == "")
     w = Window.partitionBy("event_id").orderBy(*delivery_order())
-    first = lambda c: F.first(c).over(w)
+
+    def first(c: str) -> Column:
+        return F.first(c).over(w)
+
     ranked = valid.select(
         "stream_partition", "stream_offset", "event_id", "raw_value",
         F.row_number().over(w).alias("_rank"),
