@@ -1,10 +1,10 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Two similar sets must share tokens among their rarest ones.  Shingles are put in
-one global order, rarest first, by counts over the whole corpus, and each
-document is indexed by a prefix of that order.  A document whose prefix holds
-frequent shingles would meet many candidates: it gets a longer prefix and in
-turn has to share correspondingly more of it before a pair is compared.
+one global order, rarest first, by counts over the whole corpus, and documents
+that share a shingle of their basic prefixes are candidates.  A document whose
+prefix holds frequent shingles meets many of them: its prefix is lengthened, and
+a pair has to share correspondingly more of it before whole texts are compared.
 
 Documents with equal sets count as one.  Candidates are first compared with the
 most typical document that shares a prefix shingle with them; only documents
@@ -34,7 +34,8 @@ from kilowave.llm.storage import near_marks, read_table, stored
 COUNTERS = 1 << 22
 SEGMENTS = 64
 FAN_IN = 64
-MOST_MATCHES = 8
+#: Shingles that more documents hold are aggregated before they are shuffled.
+FREQUENT = 100_000
 
 
 def cells(tokens: np.ndarray) -> np.ndarray:
@@ -74,63 +75,93 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
 def matches_needed(frequency: np.ndarray, usual: float, n: int, overlap: int) -> int:
     """More shared shingles the more candidates the basic prefix would meet."""
     cost = np.maximum(frequency[:n - overlap + 1] - usual, 0).sum()
-    return int(min(MOST_MATCHES, overlap, 1 + math.log2(1 + cost / 16)))
+    return int(min(overlap, max(4, n // 32) * (1 + min(3, math.log2(1 + cost / 64)))))
 
 
-def indexed_sets(docs: DataFrame, percent: int) -> DataFrame:
+def indexed_sets(docs: DataFrame, percent: int, frequent: int) -> DataFrame:
     """Per document: set size, a 64-bit name of the set, and its prefix.
 
     A task writes the prefix of equal sets once.  ``typical`` is high for sets
-    made of shingles that others hold too.
+    made of shingles that others hold too; the first ``rare`` shingles of a
+    prefix are in at most ``frequent`` documents.
     """
     spark = docs.sparkSession
     counts = shingle_counts(docs)
     usual = float(counts.mean() + 3 * math.sqrt(counts.mean()))
     shared = spark.sparkContext.broadcast(counts)
-    fields = [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("name", pa.int64()),
-              ("needed", pa.int32()), ("typical", pa.float64()), ("prefix", pa.list_(pa.int64()))]
+    fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("name", pa.int64()), ("needed", pa.int32()),
+              ("rare", pa.int32()), ("typical", pa.float64()), ("prefix", pa.list_(pa.int64()))]
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies, seen = shared.value, set()
         for batch in batches:
-            rows, tokens, ends = [], [], [0]
+            rows, tokens, ends = [], [np.zeros(0, dtype=np.int64)], [0]
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 own = shingle_hashes(text)
-                n, name, needed, typical = len(own), None, None, None
+                n, name, about = len(own), None, (None, None, None)
                 if n:
                     digest = hashlib.blake2b(own.tobytes(), digest_size=8).digest()
                     name = int.from_bytes(digest, "little", signed=True)
-                    if name not in seen:
-                        seen.add(name)
-                        often = frequencies[cells(own)]
-                        order = np.argsort(often, kind="stable")
-                        often = often[order].astype(float)
-                        overlap = -(-percent * n // 100)
-                        needed = matches_needed(often, usual, n, overlap)
-                        length = n - overlap + needed
-                        typical = float(often[:length].mean())
-                        tokens.append(own[order[:length]].view(np.int64))
-                        ends.append(ends[-1] + length)
-                rows.append((doc_id, n, name, needed, typical))
-                if len(ends) <= len(rows):
-                    ends.append(ends[-1])
-            columns = [pa.array(c, type=t) for c, (_, t) in zip(zip(*rows), fields)] if rows else [
-                pa.array([], type=t) for _, t in fields[:-1]]
-            values = pa.array(np.concatenate(tokens) if tokens else np.zeros(0, dtype=np.int64))
-            columns.append(pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), values))
+                if n and name not in seen:
+                    seen.add(name)
+                    often = frequencies[cells(own)]
+                    order = np.argsort(often, kind="stable")
+                    often = often[order].astype(float)
+                    overlap = -(-percent * n // 100)
+                    needed = matches_needed(often, usual, n, overlap)
+                    often = often[:n - overlap + needed]
+                    about = needed, int((often <= frequent).sum()), float(often.mean())
+                    tokens.append(own[order[:len(often)]].view(np.int64))
+                rows.append((doc_id, n, name, *about))
+                ends.append(ends[-1] + (len(tokens[-1]) if about[0] else 0))
+            columns = [pa.array([r[k] for r in rows], type=t) for k, (_, t) in enumerate(fields[:-1])]
+            columns.append(pa.ListArray.from_arrays(pa.array(ends, type=pa.int32()), np.concatenate(tokens)))
             yield pa.RecordBatch.from_arrays(columns, names=[f for f, _ in fields])
 
-    return docs.mapInArrow(index, "doc_id bigint, n_shingles bigint, name bigint, needed int, "
+    return docs.mapInArrow(index, "doc_id bigint, n bigint, name bigint, needed int, rare int, "
                                   "typical double, prefix array<bigint>")
 
 
+def shared_postings(indexed: DataFrame, percent: int) -> DataFrame:
+    """``token, name, place, n, centre, n_centre``: shingles of basic prefixes
+    that different sets share, with the most typical of these sets."""
+    postings = indexed.where("needed IS NOT NULL").select(
+        "name", "n", "typical", "rare", F.posexplode(F.expr(
+            f"slice(prefix, 1, int(n - ceil({percent} * n / 100.0D)) + 1)")).alias("place", "token"))
+    of_token = Window.partitionBy("token")
+    centre = F.max(F.struct("typical", "name", "n"))
+    facts = {"low": F.min("name"), "high": F.max("name"), "centre": centre}
+    rare = postings.where("place < rare").withColumns({k: f.over(of_token) for k, f in facts.items()})
+    frequent = postings.where("place >= rare")
+    frequent = frequent.join(frequent.groupBy("token").agg(*[f.alias(k) for k, f in facts.items()]), "token")
+    return rare.unionByName(frequent).where("low != high").select(
+        "token", "name", "place", "n", F.col("centre.name").alias("centre"),
+        F.col("centre.n").alias("n_centre")).distinct()
+
+
+def promising(pairs: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose lengthened prefixes share as much as they must."""
+    def side(name: str) -> DataFrame:
+        near, _ = near_marks(indexed.where("needed IS NOT NULL"), pairs.select(F.col(name).alias("name")), "name")
+        return near.groupBy("name").agg(*[F.first(c).alias(f"{c}_{name}") for c in (
+            "n", "needed", "prefix")]).withColumnRenamed("name", name)
+
+    overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent}.0D)"
+    a, b = (f"slice(prefix_{k}, 1, int(n_{k} - {overlap}) + least(needed_a, needed_b))" for k in "ab")
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(f"size(array_intersect({a}, {b})) >= least(needed_a, needed_b)").select("a", "b"))
+
+
 @lru_cache(maxsize=64)
 def cached_shingles(text: str) -> np.ndarray:
     return shingle_hashes(text)
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of set names whose whole texts are similar enough."""
+def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` of set names whose whole texts are similar enough.
+
+    Few other documents' texts are shuffled: see ``near_marks``.
+    """
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             linked = np.zeros(len(batch), dtype=bool)
@@ -140,23 +171,18 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 linked[i] = 100 * both >= percent * (len(one) + len(two) - both)
             yield batch.loc[linked, ["a", "b"]]
 
-    return (pairs.join(texts.select(F.col("name").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("name").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b").mapInPandas(compare, "a bigint, b bigint"))
-
-
-def texts_of(names: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """``name, text`` for the named sets.
-
-    Few other documents' texts are shuffled: see ``near_marks``.
-    """
-    wanted = sets.join(names, "name")
-    near, _ = near_marks(docs, wanted, "doc_id")
-    return stored(near.join(wanted, "doc_id").select("name", "text"), "texts")
+    for k in "ab":
+        pairs = pairs.join(sets.select(F.col("name").alias(k), F.col("doc_id").alias(f"doc_{k}")), k)
+    pairs = texts = stored(pairs, "pairs")
+    for k in "ab":
+        near, _ = near_marks(docs, pairs.select(F.col(f"doc_{k}").alias("doc_id")), "doc_id")
+        texts = texts.join(near.select(F.col("doc_id").alias(f"doc_{k}"), F.col("text").alias(f"text_{k}")),
+                           f"doc_{k}")
+    return texts.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a bigint, b bigint")
 
 
 def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
-                       text_col: str = "text") -> DataFrame:
+                       text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
 
     Two documents link when their sets of five-word shingles have a Jaccard
@@ -167,31 +193,17 @@ def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.col(text_col).alias("text"))
-    indexed = stored(indexed_sets(docs, percent), "indexed")
-    sets = stored(indexed.where("name IS NOT NULL").groupBy("name").agg(
-        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"),
-        F.max("needed").alias("needed"), F.max("typical").alias("typical")), "sets")
-
-    # Prefix shingles that different sets share.
-    of_token = Window.partitionBy("token")
-    postings = (indexed.where("needed IS NOT NULL")
-                .select("name", F.posexplode("prefix").alias("place", "token"))
-                .withColumn("low", F.min("name").over(of_token))
-                .withColumn("high", F.max("name").over(of_token)).where("low != high")
-                .select("token", "name", "place").distinct())
-    postings = stored(postings.join(sets.drop("doc_id"), "name"), "postings")
+    indexed = stored(indexed_sets(docs, percent, frequent), "indexed")
+    sets = stored(indexed.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("doc_id")), "sets")
+    postings = stored(shared_postings(indexed, percent), "postings")
 
     # Each set against the most typical one it shares a shingle with.
-    centre = F.max(F.struct("typical", "name")).over(of_token)["name"]
     best = Window.partitionBy("a").orderBy(F.desc("count"), "b")
-    stars = stored(postings.select(F.col("name").alias("a"), centre.alias("b"), "n")
-                   .where("a != b").groupBy("a", "b", "n").count()
-                   .join(sets.select(F.col("name").alias("b"), F.col("n").alias("n_b")), "b")
-                   .where(f"100 * least(n, n_b) >= {percent} * greatest(n, n_b)")
-                   .withColumn("nth", F.row_number().over(best)).where("nth = 1")
-                   .select("a", "b"), "stars")
-    names = stars.select(F.col("a").alias("name")).union(stars.select("b")).distinct()
-    edges = stored(linked_pairs(stars, texts_of(names, sets, docs), percent), "links")
+    stars = (postings.select(F.col("name").alias("a"), F.col("centre").alias("b"), "n", "n_centre")
+             .where(f"a != b AND 100 * least(n, n_centre) >= {percent} * greatest(n, n_centre)")
+             .groupBy("a", "b").count().withColumn("nth", F.row_number().over(best)).where("nth = 1"))
+    stars = promising(stored(stars.select("a", "b"), "stars"), indexed, percent)
+    edges = stored(linked_pairs(stars, sets, docs, percent), "links")
     roots = connected_components(edges)
 
     # Pairs across components; within one, nothing is left to find.
@@ -201,28 +213,21 @@ def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id
     largest = sizes.groupBy("token").agg(F.max(F.struct("members", "root"))["root"].alias("main"),
                                          F.count(F.lit(1)).alias("roots"))
     postings = stored(postings.join(largest.where("roots > 1"), "token"), "crossing")
-    one, two = postings.where("root != main").alias("x"), postings.alias("y")
     overlap = f"ceil({percent} * (x.n + y.n) / {100 + percent}.0D)"
-    matches = "least(x.needed, y.needed)"
-    pairs = (one.join(two, F.expr(f"""x.token = y.token AND x.root != y.root
-            AND (y.root = y.main OR x.name < y.name)
-            AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
-            AND x.place <= x.n - {overlap} + {matches} - 1
-            AND y.place <= y.n - {overlap} + {matches} - 1"""))
-             .groupBy(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b"),
-                      F.expr(matches).alias("matches")).count()
-             .where("count >= matches").select("a", "b"))
-    pairs = stored(pairs, "pairs")
-    names = pairs.select(F.col("a").alias("name")).union(pairs.select("b")).distinct()
-    links = linked_pairs(pairs, texts_of(names, sets, docs), percent)
-    roots = connected_components(edges.unionByName(links))
+    pairs = (postings.where("root != main").alias("x").join(postings.alias("y"), F.expr(f"""
+        x.token = y.token AND x.root != y.root AND (y.root = y.main OR x.name < y.name)
+        AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)
+        AND x.place <= x.n - {overlap} AND y.place <= y.n - {overlap}"""))
+             .select(F.least("x.name", "y.name").alias("a"), F.greatest("x.name", "y.name").alias("b")).distinct())
+    pairs = promising(stored(pairs, "crossing_pairs"), indexed, percent)
+    roots = connected_components(edges.unionByName(linked_pairs(pairs, sets, docs, percent)))
 
     named = sets.join(roots.withColumnRenamed("node", "name"), "name", "left").select(
         "name", "doc_id", F.coalesce("root", "name").alias("root"))
     firsts = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = named.join(firsts, "root").select("name", "component_id")
     return indexed.join(named, "name", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:
