@@ -17,38 +17,41 @@ from kilowave.llm.storage import read_table, stored
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def nested(docs: DataFrame) -> DataFrame:
+    """Each document as one column ``doc``, so that no other column's name can
+    clash with those of the documents."""
+    return docs.select(F.struct("*").alias("doc"))
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters and those in no recognisable language."""
-    found = language.identify(F.col("text"), language.train(docs))
-    return (docs.withColumn("_found", found)
-            .where((F.col("_found.lang_pred") != language.UNDETERMINED)
-                   & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE)).drop("_found"))
+    found = language.identify(F.col("doc.text"), language.train(docs))
+    return (nested(docs).withColumn("found", found)
+            .where((F.col("found.lang_pred") != language.UNDETERMINED)
+                   & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove line runs that an earlier document holds, and documents that
-    consist of nothing else."""
-    cleaned = line_dedup.remove_repeated_lines(docs).select(
-        F.col("doc_id").alias("_id"), F.col("text").alias("_text"), "removed_lines")
-    text = F.col("_text")
-    return (docs.drop("text", "n_chars").join(cleaned, F.col("doc_id") == F.col("_id"))
-            .where((F.col("removed_lines") == 0) | (F.trim(F.regexp_replace(text, r"\s+", " ")) != ""))
-            .withColumns({"text": text, "n_chars": F.length(text).cast("bigint")})
-            .select(*docs.columns))
+    consist of nothing else.  Documents without an id go."""
+    cleaned = line_dedup.remove_repeated_lines(docs).where(r"removed_lines = 0 OR text RLIKE '\\S'")
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return nested(docs.drop("text")).join(cleaned, F.col("doc.doc_id") == F.col("doc_id")).select(
+        *[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    kept = shingle_join.shingle_components(docs).where("doc_id = component_id").select(
-        F.col("doc_id").alias("_id"))
-    return docs.join(kept, F.col("doc_id") == F.col("_id"), "left_semi")
+    """Keep the first document of each group of near duplicates.  Documents
+    without an id go."""
+    kept = shingle_join.shingle_components(docs).where("doc_id = component_id").select("doc_id")
+    return nested(docs).join(kept, F.col("doc.doc_id") == F.col("doc_id"), "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Take documents as often as the mix of their sources wants them."""
-    copies = mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return (docs.join(copies, F.col("doc_id") == F.col("_id"))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
+    return (nested(docs).join(copies, F.col("doc.doc_id") == F.col("doc_id"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

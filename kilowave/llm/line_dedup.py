@@ -35,18 +35,24 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def with_depth(lines: DataFrame, fewest_words: int) -> DataFrame:
-    """Add ``depth``: how many lines from here on hold ``fewest_words`` words.
+    """Add ``depth``: how many lines from here on hold ``fewest_words`` words,
+    and ``most``: how many still do so only thanks to this line.
 
+    A maximal run is covered by its stretches of ``depth`` to ``most`` lines.
     Lines after which the document ends too soon get null.
     """
     own = Window.partitionBy("doc_id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     ahead = Window.partitionBy("doc_id").orderBy("before").rangeBetween(0, fewest_words - 1)
+    in_order, whole = Window.partitionBy("doc_id").orderBy("place"), Window.partitionBy("doc_id")
     return (lines.withColumn("before", F.coalesce(F.sum("words").over(own), F.lit(0)).cast("bigint"))
             .withColumn("last", F.last(F.struct("place", (F.col("before") + F.col("words"))
                                                 .alias("through"))).over(ahead))
             .withColumn("depth", F.when(F.col("last.through") - F.col("before") >= fewest_words,
                                         F.col("last.place") - F.col("place") + 1))
-            .drop("before", "last", "words"))
+            .withColumn("next", F.lead("depth").over(in_order))
+            .withColumn("most", F.when(F.col("depth").isNotNull(), F.greatest("depth", F.coalesce(
+                "next", F.max("place").over(whole) - F.col("place") + 1))))
+            .drop("before", "last", "words", "next"))
 
 
 def doubled(ranks: DataFrame, length: int) -> DataFrame:
@@ -64,13 +70,14 @@ def doubled(ranks: DataFrame, length: int) -> DataFrame:
                  .withColumn("new", F.col("rank") + F.coalesce(F.sum("count").over(smaller), F.lit(0)))
                  .drop("count"))
     return ahead.join(intervals, ["name", "rank", "next"]).select(
-        "doc_id", "place", "depth", "name", F.col("new").alias("rank"))
+        "doc_id", "place", "depth", "most", "name", F.col("new").alias("rank"))
 
 
 def later_copies(ranks: DataFrame, length: int) -> DataFrame:
-    """``doc_id, first, last``: places of later copies of runs whose depth is
-    from ``length`` to below its double."""
-    starts = ranks.where(f"depth >= {length} AND depth < {2 * length}")
+    """``doc_id, first, last``: places of later copies of runs of ``length`` to
+    below twice as many lines."""
+    starts = ranks.where(f"most >= {length} AND depth < {2 * length}").withColumn("depth", F.explode(
+        F.sequence(F.greatest("depth", F.lit(length)), F.least("most", F.lit(2 * length - 1)))))
     ends = ranks.select("doc_id", (F.col("place") + length).alias("end"),
                         F.struct("name", "rank").alias("tail"))
     runs = (starts.withColumn("end", F.col("place") + F.col("depth")).join(ends, ["doc_id", "end"])
@@ -94,9 +101,9 @@ def repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFra
     lines = stored(with_depth(lines_of(docs), fewest_words), "lines")
     repeated = lines.groupBy("name").count().where("count > 1").select("name")
     ranks = stored(lines.join(repeated, "name").select(
-        "doc_id", "place", "depth", "name", F.lit(0).cast("bigint").alias("rank")), "ranks")
+        "doc_id", "place", "depth", "most", "name", F.lit(0).cast("bigint").alias("rank")), "ranks")
     length, found = 1, None
-    while deepest := ranks.agg(F.max("depth")).first()[0]:
+    while deepest := ranks.agg(F.max("most")).first()[0]:
         copies = later_copies(ranks, length)
         found = copies if found is None else found.unionByName(copies)
         if deepest < 2 * length:
@@ -116,9 +123,9 @@ def remove_repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS,
     Lines end at ``\\n``; blank lines never break a run nor count.  Copies are
     ordered by id, then position.  A text that consists of later copies only
     becomes empty; null and empty texts stay as they are.  Ids must be unique;
-    an empty table gives an empty result.
+    rows without one are left out.  An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     gone = repeated_lines(docs, fewest_words)
     # Neighbouring removed lines form one gap; what lies between gaps is kept.
     order = Window.partitionBy("doc_id").orderBy("at")

@@ -107,11 +107,12 @@ def mix(docs: DataFrame, most_repeats: int = 3, id_col: str = "doc_id", text_col
     Returns per input row ``doc_id, size, source_size, target, taken, copies``;
     sizes and targets are in words.  Null and empty texts have size 0 and take
     no words.  Documents without a source form one.  Ties in size are broken by
-    id, so reruns agree.  An empty table gives an empty result.
+    id, so reruns agree.  Rows without an id are left out.  An empty table gives
+    an empty result.
     """
     sized = stored(docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                                F.col(source_col).cast("string").alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "sizes")
+                               word_count(F.col(text_col)).alias("size")).where("doc_id IS NOT NULL"), "sizes")
     targets = source_targets(sized, most_repeats)
     mean = F.when(F.col("source_size") > 0, F.least(
         F.col("target") / F.col("source_size"), F.lit(float(most_repeats)))).otherwise(0.0)

@@ -98,8 +98,8 @@ def search(rows: DataFrame, queries: str, k: int = 5, id_col: str = "vec_id",
     query's own.  The score is the cosine in double precision, ties go to the
     smaller id.  Of equal vectors the ``k + 1`` smallest ids are indexed, which
     no result can exceed.  Vectors that are null, zero or hold null or
-    non-finite components take no part.  Up to ``BUCKET_ROWS`` vectors make one
-    bucket, where every candidate is found.
+    non-finite components take no part, nor do rows without an id.  A query whose
+    buckets hold fewer than ``k`` candidates is compared with all vectors.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     same = Window.partitionBy("vector").orderBy("vec_id")
@@ -110,7 +110,8 @@ def search(rows: DataFrame, queries: str, k: int = 5, id_col: str = "vec_id",
     sample = sample_units(index)
     if not len(sample):
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
-    hashing = fit_hashing(sample, index.count())
+    count = index.count()
+    hashing = fit_hashing(sample, count)
 
     buckets = stored(hashed(index, hashing, probing=False), "buckets")
     shares = buckets.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("shares"))
@@ -134,14 +135,25 @@ def search(rows: DataFrame, queries: str, k: int = 5, id_col: str = "vec_id",
                                        "score": np.einsum("ij,ij->i", x[at + i], y[j])}))
         return pd.concat(found)
 
-    keys = ["bucket", "share"]
-    found = (asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(nearest, schema)
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.join(index.select("vec_id", "ids"), "vec_id")
-            .select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+
+    def ranked(asked: DataFrame, held: DataFrame, *keys: str) -> DataFrame:
+        found = (asked.groupBy(*keys).cogroup(held.groupBy(*keys)).applyInPandas(nearest, schema)
+                 .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+        return (found.join(index.select("vec_id", "ids"), "vec_id")
+                .select("query_id", F.explode("ids").alias("vec_id"), "score").where("vec_id != query_id")
+                .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+                .select("query_id", "rank", "vec_id", "score"))
+
+    found = stored(ranked(asked, held, "bucket", "share"), "nearest")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    lacking = stored(vectors.where(queries).join(full, "vec_id", "left_anti"), "lacking")
+    if lacking.isEmpty():
+        return found
+    blocks = -(-count // GROUP_ROWS)
+    everything = ranked(lacking.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+                        index.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), "share")
+    return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(everything)
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:

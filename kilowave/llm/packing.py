@@ -203,11 +203,11 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, most_padding:
     ``window`` is a power of two.  Each document's ids end with id 0, so a null
     or empty text is one piece of one id.  Returns one row per piece: its
     document, start and length there, checksum of its ids, the document's
-    tokens, the sequence and the offset in it.  Ids must be unique per row; an
-    empty table gives no pieces.
+    tokens, the sequence and the offset in it.  Repeated rows are each packed;
+    rows without an id are left out.  An empty table gives no pieces.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                       F.col(text_col).alias("text"))
+                       F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     pieces = stored(token_pieces(docs, tokenizer_path, window), "pieces")
     counts = np.zeros(window + 1, dtype=np.int64)
     for length, n in pieces.groupBy("length").count().collect():  # at most ``window`` rows

@@ -35,6 +35,7 @@ OTHER = "other"
 DIGIT = re.compile("[0-9]")
 WORD = re.compile(r"\S+")
 AROUND = ".,;:!?\"'"
+DECODED_AT_ONCE = 20_000
 
 
 def luhn(digits: str) -> bool:
@@ -137,6 +138,19 @@ def passages_of(text: str) -> Iterator[list[tuple[str, int]]]:
         yield run
 
 
+def padded_groups(lengths: list[int], most: int = DECODED_AT_ONCE) -> Iterator[list[int]]:
+    """Places of similar lengths together, up to ``most`` words with padding; a
+    longer passage comes alone."""
+    group: list[int] = []
+    for i in sorted(range(len(lengths)), key=lengths.__getitem__):
+        if group and (len(group) + 1) * lengths[i] > most:
+            yield group
+            group = []
+        group.append(i)
+    if group:
+        yield group
+
+
 def model_spans(texts: list[str], model: ChainModel) -> list[list[tuple[int, int, int]]]:
     """What the sequence model finds in each text; passages are decoded together.
 
@@ -149,9 +163,7 @@ def model_spans(texts: list[str], model: ChainModel) -> list[list[tuple[int, int
             passages += passages_of(text)
             owners += [k] * (len(passages) - len(owners))
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    order = sorted(range(len(passages)), key=lambda i: len(passages[i]))
-    for at in range(0, len(order), 256):
-        group = order[at:at + 256]
+    for group in padded_groups([len(p) for p in passages]):
         for i, tags in zip(group, model.decode([[w for w, _ in passages[i]] for i in group])):
             text, words, start = texts[owners[i]], passages[i], 0
             for end in range(1, len(tags) + 1):
@@ -194,7 +206,8 @@ def find_personal_data(docs: DataFrame, model: ChainModel, id_col: str = "doc_id
     ``n_email, n_ip, n_card, n_phone`` and ``base_sha256`` describe what the
     patterns find, ``spans`` lists that and what the model adds, as
     ``kind:start:end``.  Null and empty texts have none; repeated rows are each
-    answered; an empty table gives an empty result.
+    answered; rows without an id are left out.  An empty table gives an empty
+    result.
     """
     counts = [f"n_{kind}" for kind in KINDS]
 
@@ -213,7 +226,8 @@ def find_personal_data(docs: DataFrame, model: ChainModel, id_col: str = "doc_id
 
     schema = f"doc_id bigint, {', '.join(f'{c} bigint' for c in counts)}, base_sha256 string, spans string"
     return docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                       F.coalesce(text_col, F.lit("")).alias("text")).mapInPandas(scan, schema)
+                       F.coalesce(text_col, F.lit("")).alias("text")).where("doc_id IS NOT NULL").mapInPandas(
+        scan, schema)
 
 
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:

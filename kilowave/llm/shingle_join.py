@@ -22,6 +22,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,12 +49,11 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     schema = "segment int, share bigint, counts binary"
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, share = np.zeros(COUNTERS, dtype=np.uint32), 0
+        total = np.zeros(COUNTERS, dtype=np.uint32)
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(total, cells(shingle_hashes(text)), 1)
-            share = hash(int(batch["doc_id"].iloc[0])) if len(batch) else share
-        yield pd.DataFrame({"segment": range(SEGMENTS), "share": share % (1 << 30), "counts": [
+        yield pd.DataFrame({"segment": range(SEGMENTS), "share": TaskContext.get().partitionId(), "counts": [
             zlib.compress(part.tobytes(), 1) for part in total.reshape(SEGMENTS, width)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
@@ -188,11 +188,11 @@ def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id
     Two documents link when their sets of five-word shingles have a Jaccard
     similarity of at least ``percent`` in 100; a component is named by its
     smallest id.  A text with fewer words is one shingle; null, empty and blank
-    texts have none and link with nothing.  Ids must be unique; an empty table
-    gives an empty result.
+    texts have none and link with nothing.  Ids must be unique; rows without one
+    are left out.  An empty table gives an empty result.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
-                       F.col(text_col).alias("text"))
+                       F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     indexed = stored(indexed_sets(docs, percent, frequent), "indexed")
     sets = stored(indexed.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("doc_id")), "sets")
     postings = stored(shared_postings(indexed, percent), "postings")

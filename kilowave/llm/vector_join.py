@@ -132,10 +132,11 @@ def join_vectors(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
     Vectors link at a cosine of at least ``cosine``.  Equal vectors are compared
     once and count as often as they occur.  Null and zero vectors and those with
     null or non-finite components link with nothing.  All vectors must have one
-    length, and ids must be unique; an empty table gives an empty result.
+    length, and ids must be unique; rows without one are left out.  An empty
+    table gives an empty result.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
-    everyone = rows.select(F.col(id_col).cast("bigint").alias("vec_id"))
+    everyone = rows.select(F.col(id_col).cast("bigint").alias("vec_id")).where("vec_id IS NOT NULL")
     distinct = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"),
                                                     F.count(F.lit(1)).alias("copies")), "distinct")
     sample = sample_units(distinct)

@@ -11,9 +11,9 @@ SAMPLE = 4_000
 
 
 def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """``vec_id, vector`` of the vectors that have a direction: not null, not
-    zero, and without null or non-finite components."""
-    ok = F.expr("""vector IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x ->
+    """``vec_id, vector`` of the vectors that have an id and a direction: not
+    null, not zero, and without null or non-finite components."""
+    ok = F.expr("""vec_id IS NOT NULL AND vector IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x ->
         x IS NOT NULL AND NOT isnan(x) AND abs(x) != double('infinity'))""")
     return rows.select(F.col(id_col).cast("bigint").alias("vec_id"),
                        F.col(vector_col).cast("array<double>").alias("vector")).where(ok)
