@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowave.llm import language, line_dedup, mixing, packing, shingle_join, tokens
-from kilowave.llm.storage import read_table, stored
+from kilowave.llm.storage import near_marks, read_table, stored
 
 #: Texts that resemble no learned language at all score below this.
 LEAST_LANGUAGE_SCORE = 0.2
@@ -43,8 +43,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates.  Documents
     without an id go."""
-    kept = shingle_join.shingle_components(docs).where("doc_id = component_id").select("doc_id")
-    return nested(docs).join(kept, F.col("doc.doc_id") == F.col("doc_id"), "left_semi").select("doc.*")
+    copies = stored(shingle_join.shingle_components(docs).where("doc_id != component_id").select("doc_id"), "copies")
+    near, far = near_marks(nested(docs.where("doc_id IS NOT NULL")), copies, "doc_id", F.col("doc.doc_id"))
+    near = near.join(copies, F.col("doc.doc_id") == F.col("doc_id"), "left_anti")
+    return near.unionByName(far).select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

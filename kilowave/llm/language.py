@@ -120,7 +120,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     order = Window.partitionBy("lang").orderBy("key")
     last = (rows.select("lang", "key").distinct().withColumn("n", F.row_number().over(order))
             .where(F.col("n") <= per_language).groupBy("lang").agg(F.max("key").alias("last")))
-    sample = (rows.join(last, "lang").where("key <= last").groupBy("lang", "key")
+    # One row per language, as the model itself holds: small enough to broadcast.
+    sample = (rows.join(F.broadcast(last), "lang").where("key <= last").groupBy("lang", "key")
               .agg(F.first("text").alias("text")).orderBy("lang", "key").collect())
     return fit([r["text"] for r in sample], [r["lang"] for r in sample])
 

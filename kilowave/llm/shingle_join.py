@@ -60,15 +60,15 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
         total = np.zeros(width, dtype=np.uint32)
         for part in rows["counts"]:
             total += np.frombuffer(zlib.decompress(part), dtype=np.uint32)
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "share": 0,
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "share": rows["share"].iloc[:1] // FAN_IN,
                              "counts": [zlib.compress(total.tobytes(), 1)]})
 
     parts = docs.mapInPandas(count, schema)
-    for keys in (["segment", F.col("share") % FAN_IN], ["segment"]):
-        parts = parts.groupBy(*keys).applyInPandas(add, schema)
+    for _ in range(3):  # each pass adds up the counts of FAN_IN neighbouring tasks
+        parts = parts.groupBy("segment", F.floor(F.col("share") / FAN_IN)).applyInPandas(add, schema)
     total = np.zeros((SEGMENTS, width), dtype=np.uint32)
-    for row in parts.collect():  # one row per segment
-        total[row["segment"]] = np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint32)
+    for row in parts.collect():  # one row per segment and FAN_IN ** 3 tasks
+        total[row["segment"]] += np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint32)
     return total.ravel()
 
 
@@ -122,21 +122,21 @@ def indexed_sets(docs: DataFrame, percent: int, frequent: int) -> DataFrame:
                                   "typical double, prefix array<bigint>")
 
 
-def shared_postings(indexed: DataFrame, percent: int) -> DataFrame:
+def shared_postings(indexed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``token, name, place, n, centre, n_centre``: shingles of basic prefixes
     that different sets share, with the most typical of these sets."""
-    postings = indexed.where("needed IS NOT NULL").select(
-        "name", "n", "typical", "rare", F.posexplode(F.expr(
-            f"slice(prefix, 1, int(n - ceil({percent} * n / 100.0D)) + 1)")).alias("place", "token"))
+    postings = indexed.where("needed IS NOT NULL").select("name", "rare", F.posexplode(F.expr(
+        f"slice(prefix, 1, int(n - ceil({percent} * n / 100.0D)) + 1)")).alias("place", "token"))
+    rare, frequent = (postings.where(c).drop("rare") for c in ("place < rare", "place >= rare"))
     of_token = Window.partitionBy("token")
-    centre = F.max(F.struct("typical", "name", "n"))
-    facts = {"low": F.min("name"), "high": F.max("name"), "centre": centre}
-    rare = postings.where("place < rare").withColumns({k: f.over(of_token) for k, f in facts.items()})
-    frequent = postings.where("place >= rare")
-    frequent = frequent.join(frequent.groupBy("token").agg(*[f.alias(k) for k, f in facts.items()]), "token")
-    return rare.unionByName(frequent).where("low != high").select(
-        "token", "name", "place", "n", F.col("centre.name").alias("centre"),
-        F.col("centre.n").alias("n_centre")).distinct()
+    rare = (rare.withColumns({"low": F.min("name").over(of_token), "high": F.max("name").over(of_token)})
+            .where("low != high").drop("low", "high"))
+    frequent = frequent.join(frequent.groupBy("token").agg(F.min("name").alias("low"), F.max("name").alias("high"))
+                             .where("low != high").select("token"), "token")
+    shared = stored(rare.unionByName(frequent).distinct().join(sets.drop("doc_id"), "name"), "shared")
+    centres = shared.groupBy("token").agg(F.max(F.struct("typical", "name", "n")).alias("centre"))
+    return shared.join(centres, "token").select(
+        "token", "name", "place", "n", F.col("centre.name").alias("centre"), F.col("centre.n").alias("n_centre"))
 
 
 def promising(pairs: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
@@ -194,8 +194,9 @@ def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     indexed = stored(indexed_sets(docs, percent, frequent), "indexed")
-    sets = stored(indexed.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("doc_id")), "sets")
-    postings = stored(shared_postings(indexed, percent), "postings")
+    sets = stored(indexed.where("name IS NOT NULL").groupBy("name").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("typical").alias("typical")), "sets")
+    postings = stored(shared_postings(indexed, sets, percent), "postings")
 
     # Each set against the most typical one it shares a shingle with.
     best = Window.partitionBy("a").orderBy(F.desc("count"), "b")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowave.session import run_root
@@ -27,15 +27,18 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 MARKS = 1 << 20
 
 
-def near_marks(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those that may have a ``key`` in ``wanted``, and the
-    rest, which surely have none.
+def near_marks(rows: DataFrame, wanted: DataFrame, key: str,
+               own_key: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into those whose ``own_key`` (by default ``key``) may be a
+    ``key`` of ``wanted``, and the rest, whose surely is none.
 
     Keys are hashed to a fixed number of marks; their table has a bounded size
     and is broadcast, so a join on the first part shuffles few rows in vain.
     """
-    mark = F.pmod(F.xxhash64(key), F.lit(MARKS))
-    marks = F.broadcast(wanted.select(mark.alias("_mark")).distinct())
-    marked = rows.withColumn("_mark", mark)
+    def mark(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(MARKS)).alias("_mark")
+
+    marks = F.broadcast(wanted.select(mark(F.col(key))).distinct())
+    marked = rows.select("*", mark(F.col(key) if own_key is None else own_key))
     return (marked.join(marks, "_mark", "left_semi").drop("_mark"),
             marked.join(marks, "_mark", "left_anti").drop("_mark"))
