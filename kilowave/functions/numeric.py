@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +15,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_nan_safe(c) -> Column:
-    """True for NaN, false for numbers, NULL for NULL."""
-    return F.isnan(_col(c))
-
-
 def round_half_up(c, digits: int) -> Column:
     """Round half away from zero at ``digits`` decimals.
 
@@ -27,24 +24,25 @@ def round_half_up(c, digits: int) -> Column:
     return F.round(_col(c), digits)
 
 
+def _exact(c: Column, total: Callable[[Column], Column]) -> Column:
+    """``total`` over decimals, or over the doubles themselves where a value
+    or the result has no such decimal: NaN, infinities and very large numbers."""
+    exact = c.try_cast(EXACT)
+    unfit = F.max((c.isNotNull() & exact.isNull()).cast("int")) == 1
+    return F.when(unfit, total(c)).otherwise(F.coalesce(total(exact).cast("double"), total(c)))
+
+
 def exact_sum(c) -> Column:
     """Sum of a double measure without binary rounding drift, as a double.
 
-    Values are added as decimals; a NaN anywhere makes the sum NaN, and a
-    group of only NULLs sums to NULL.
+    Every value counts; a group of only NULLs sums to NULL.
     """
-    c = _col(c)
-    has_nan = F.max(F.isnan(c).cast("int")) == 1
-    total = F.sum(c.try_cast(EXACT)).cast("double")
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(total)
+    return _exact(_col(c), F.sum)
 
 
 def exact_avg(c) -> Column:
-    """Mean of a double measure computed on decimals, NaN-propagating."""
-    c = _col(c)
-    has_nan = F.max(F.isnan(c).cast("int")) == 1
-    mean = F.avg(c.try_cast(EXACT)).cast("double")
-    return F.when(has_nan, F.lit(float("nan"))).otherwise(mean)
+    """Mean of a double measure without binary rounding drift, skipping NULL."""
+    return _exact(_col(c), F.avg)
 
 
 def decimal_text(c, digits: int) -> Column:

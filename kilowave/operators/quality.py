@@ -13,18 +13,6 @@ from kilowave.functions.time import utc_date
 
 JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
 
-# Validation codes in output order, as downstream reports and alerts name them.
-RULE_CODES = (
-    "INVALID_JSON_OR_SCHEMA",
-    "UNSUPPORTED_SCHEMA_VERSION",
-    "MISSING_REQUIRED_FIELD",
-    "UNSUPPORTED_EVENT_TYPE",
-    "INVALID_INTERVAL_MINUTES",
-    "INVALID_CONSUMPTION_OR_DEMAND",
-    "INVALID_POWER_FACTOR",
-    "INVALID_INTERVAL_BOUNDARY",
-    "INVALID_QUALITY_CODE",
-)
 LATE_ARRIVAL = "LATE_ARRIVAL"
 
 
@@ -38,6 +26,18 @@ def looks_like_object(body: Column) -> Column:
     return body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
 
 
+def parse_alone(body: Column, kind: str) -> Column:
+    """The JSON value of a body that holds exactly one, else NULL.
+
+    Spark's JSON reader ignores text after a complete value.  The body is
+    therefore read as the only item of a list with a mark behind it: a body
+    with a bracket or a value too many leaves no mark, or more than one item.
+    """
+    wrapped = F.concat(F.lit('{"items":['), body, F.lit('\n],"after":true}'))
+    read = F.from_json(wrapped, f"items array<{kind}>, after boolean", JSON_OPTIONS)
+    return F.when(read["after"] & (F.size(read["items"]) == 1), read["items"][0])
+
+
 def parse_payload(body: Column, schema=C.READING_SCHEMA) -> Column:
     """The reading struct of a JSON body, permissively.
 
@@ -46,7 +46,7 @@ def parse_payload(body: Column, schema=C.READING_SCHEMA) -> Column:
     applied and zone-less text is UTC; NaN stays NaN.  A body that is not one
     complete JSON object gives a struct of NULLs.
     """
-    parsed = F.from_json(F.when(looks_like_object(body), body), schema, JSON_OPTIONS)
+    parsed = parse_alone(F.when(looks_like_object(body), body), schema.simpleString())
     nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     return F.coalesce(parsed, nulls)
 
@@ -116,10 +116,6 @@ def check_bronze(bronze: DataFrame, late_after_hours: int | None = None) -> Data
     return checked
 
 
-QUARANTINE_COLUMNS = ("stream_partition", "stream_offset", "stream_key", "raw_value",
-                      "validation_reason", "quarantined_at")
-
-
 def quarantine_rows(checked: DataFrame, now: Column | None = None) -> DataFrame:
     """Failing rows with their raw text, reasons and quarantine time."""
     now = F.current_timestamp() if now is None else now
@@ -143,13 +139,14 @@ def to_silver_columns(valid: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_events(rows: DataFrame, key: str = "event_id") -> DataFrame:
-    """One row per event: the newest delivery wins (see ``delivery_order``).
+def dedupe_events(rows: DataFrame, key: str = "event_id", first: Iterable[Column] = ()) -> DataFrame:
+    """One row per event: the newest delivery wins (see ``delivery_order``);
+    copies of one delivery are ordered by ``first``.
 
     The top-1-per-key filter plans as a window group limit, so each task
     keeps one row per key before the shuffle.
     """
-    w = Window.partitionBy(key).orderBy(*delivery_order())
+    w = Window.partitionBy(key).orderBy(*delivery_order(), *first)
     return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
@@ -214,12 +211,10 @@ def bronze_reconciliation(checked: DataFrame) -> DataFrame:
 def json_kind(body: Column) -> Column:
     """Type of a body that is exactly one JSON value, else NULL.
 
-    The body is wrapped as the value of a one-field object and parsed with
-    Spark's JSON reader, so surrounding white space is allowed, NaN and
-    Infinity count as numbers and any trailing text makes the parse fail.
+    Surrounding white space is allowed, NaN and Infinity count as numbers, and
+    any trailing text makes the parse fail.
     """
-    wrapped = F.concat(F.lit('{"v":'), body, F.lit("\n}"))
-    value = F.from_json(F.when(~is_blank(body), wrapped), "v variant", {"mode": "PERMISSIVE"})["v"]
+    value = parse_alone(F.when(~is_blank(body), body), "variant")
     top = F.schema_of_variant(value)
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(top.startswith("OBJECT"), F.lit("object"))

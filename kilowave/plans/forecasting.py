@@ -73,17 +73,16 @@ def scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return FT.scoring_features(_usable(spark, source_dir))
 
 
-def score_next_interval(spark: SparkSession, source_dir: str,
-                        model_path: str | None = None) -> DataFrame:
+def score_next_interval(spark: SparkSession, source_dir: str, model_path: str | None) -> DataFrame:
     """Score every eligible meter with a saved model and upsert forecasts.
 
-    Without a given path a model is trained first, as a scheduled training
-    run would have done; the scored version is ``candidate-v1``.
+    The scored version is ``candidate-v1``.  Without a model path the job
+    fails before it reads anything.
     """
+    if not model_path:
+        raise ValueError("scoring needs the path of a saved model")
     lake = new_lakehouse(spark, "score")
     usable = _usable(spark, source_dir)
-    if model_path is None:
-        _, model_path, _, _, _ = fit(lake, usable)
     model = M.load_model(model_path)
     forecasts = M.score(model, FT.scoring_features(usable), CANDIDATE_VERSION)
     lake.upsert("ml", "meter_predictions", forecasts, list(PREDICTION_KEYS))

@@ -28,7 +28,7 @@ from kilowave.sources.tables import LAYER_TABLES, Lakehouse
 QUARANTINE_KEYS = ("stream_partition", "stream_offset")
 BRONZE_KEYS = ("stream_partition", "stream_offset")
 INGEST_GROUP = "bronze-ingest-new"
-ALL_PARTITIONS = tuple(str(p) for p in range(16))
+LOG_PARTITIONS = tuple(str(p) for p in range(16))
 MAX_PER_PARTITION = 100_000
 CUT = dt.datetime(2026, 3, 8, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -46,8 +46,8 @@ def new_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
 # ---- ingest ----------------------------------------------------------------
 
 def ingest_once(lake: Lakehouse, messages: DataFrame, group: str,
-                partitions: Iterable[str] = ALL_PARTITIONS,
-                max_per_partition: int = MAX_PER_PARTITION) -> int:
+                partitions: Iterable[str] | None = None,
+                max_per_partition: int | None = None) -> int:
     """One ingest run: read after the committed offsets, land, then commit.
 
     Bronze is written before the commit rows are appended, so a crash in
@@ -66,8 +66,8 @@ def ingest_once(lake: Lakehouse, messages: DataFrame, group: str,
 
 
 def ingest_until_drained(lake: Lakehouse, messages: DataFrame, group: str,
-                         partitions: Iterable[str] = ALL_PARTITIONS,
-                         max_per_partition: int = MAX_PER_PARTITION) -> int:
+                         partitions: Iterable[str] | None = None,
+                         max_per_partition: int | None = None) -> int:
     """Repeat ingest runs until one reads nothing; returns runs that read."""
     runs = 0
     while ingest_once(lake, messages, group, partitions, max_per_partition):
@@ -79,13 +79,17 @@ def ingest_until_drained(lake: Lakehouse, messages: DataFrame, group: str,
 
 def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
     """Merge Silver candidates: per event the newest delivery across stored
-    and new rows wins.  Returns the rows that changed Silver (checkpointed)
-    together with the dates of the rows they replaced (``_old_date``)."""
+    and new rows wins.  Returns the candidates that Silver now holds
+    (checkpointed) with the dates and keys of the rows they replaced.
+
+    A candidate that is stored already, by a run that stopped halfway, counts
+    as new: what depends on it may still be missing.
+    """
     stored = lake.table("silver", "interval_reading").select(*C.SILVER_COLUMNS)
     touched = stored.join(candidates.select("event_id"), "event_id", "left_semi")
     both = touched.withColumn("_stored", F.lit(True)).unionByName(
         candidates.select(*C.SILVER_COLUMNS).withColumn("_stored", F.lit(False)))
-    winners = Q.dedupe_events(both).where(~F.col("_stored")).drop("_stored")
+    winners = Q.dedupe_events(both, first=[F.col("_stored")]).where(~F.col("_stored")).drop("_stored")
     old = touched.select("event_id", F.col("reading_date").alias("_old_date"),
                          F.col("device_id").alias("_old_device"),
                          F.col("service_point_id").alias("_old_service_point"))
@@ -178,7 +182,7 @@ def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = new_lakehouse(spark, "ingest")
     commits = read_table(spark, source_dir, "consumer_commits")
     lake.append("bronze", "stream_consumer_checkpoint", commits)
-    ingest_until_drained(lake, _messages(spark, source_dir), INGEST_GROUP)
+    ingest_until_drained(lake, _messages(spark, source_dir), INGEST_GROUP, LOG_PARTITIONS, MAX_PER_PARTITION)
     return lake.table("bronze", "meter_reading").select(*C.BRONZE_COLUMNS)
 
 

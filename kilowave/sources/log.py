@@ -93,21 +93,26 @@ def group_offsets(commits: DataFrame, group: str) -> DataFrame:
 
 
 def read_after_offsets(messages: DataFrame, commits: DataFrame, group: str,
-                       partitions: Iterable[str], max_per_partition: int) -> DataFrame:
+                       partitions: Iterable[str] | None = None,
+                       max_per_partition: int | None = None) -> DataFrame:
     """Distinct messages after the group's committed offset, lowest first.
 
-    Partitions without a commit are read from the oldest message; at most
-    ``max_per_partition`` positions are taken per partition.  The cap is a
-    per-partition top-k, which Spark evaluates before the shuffle, so even a
-    partition holding a third of the log ships only ``max_per_partition``
-    rows per task.
+    Partitions without a commit are read from the oldest message.  Without
+    ``partitions`` all are read, and without ``max_per_partition`` all of their
+    messages.  Committed messages are dropped before anything is shuffled: the
+    offsets are one row per log partition.  A cap is a per-partition top-k, so
+    even a partition holding a third of the log ships only that many rows per
+    task.
     """
-    wanted = [str(p) for p in partitions]
-    positions = distinct_positions(messages.where(F.col("log_partition").isin(wanted)))
-    offsets = group_offsets(commits.where(F.col("log_partition").isin(wanted)), group)
-    after = (positions.join(offsets, "log_partition", "left")
-             .where(F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset")))
-             .drop("last_offset"))
+    if partitions is not None:
+        messages = messages.where(F.col("log_partition").isin([str(p) for p in partitions]))
+    offsets = F.broadcast(group_offsets(commits, group))
+    after = distinct_positions(
+        messages.join(offsets, "log_partition", "left")
+        .where(F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset")))
+        .drop("last_offset"))
+    if max_per_partition is None:
+        return decode_messages(after)
     rank = F.row_number().over(Window.partitionBy("log_partition").orderBy("log_offset"))
     capped = after.withColumn("_n", rank).where(F.col("_n") <= max_per_partition).drop("_n")
     return decode_messages(capped)

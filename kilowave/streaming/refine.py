@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kilowave.plans.refresh import refine
+from kilowave.sources import log as L
 from kilowave.sources.tables import Lakehouse
 from kilowave.streaming.consume import consume
 from kilowave.streaming.ingest import commit, land
@@ -13,11 +14,14 @@ from kilowave.streaming.ingest import commit, land
 
 def refine_handler(lake: Lakehouse, group: str):
     """Land the batch, refresh quarantine, Silver, dimensions, device events
-    and Gold for what it touched, then commit its offsets."""
+    and Gold for what it touched, then commit its offsets.
+
+    The whole batch is refined, not only what is new to Bronze: a redelivered
+    batch may have landed there just before a crash.
+    """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        fresh = land(lake, batch)
-        if not fresh.isEmpty():
-            refine(lake, fresh, full=False)
+        land(lake, batch)
+        refine(lake, L.land_bronze(batch), full=False)
         commit(lake, batch, group)
     return handle
 

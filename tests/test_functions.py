@@ -3,7 +3,8 @@ import uuid
 
 
 from kilowave.functions import (align_interval, day_of_week, derive_current,
-                                derive_device_events, stable_event_id, tariff_band)
+                                derive_device_events, exact_avg, exact_sum, stable_event_id,
+                                tariff_band)
 from tests.helpers import UTC
 
 
@@ -47,3 +48,12 @@ def test_device_events_and_current(spark):
                     derive_current("kw", "v", "pf").alias("a")).collect()
     assert [r.e for r in out] == [["OUTAGE_RESTORED", "TAMPER_ALERT"], [], []]
     assert out[0].a == round(2000 / 230 / 0.95, 3) and out[1].a is None and out[2].a is None
+
+
+def test_sums_and_means_count_every_value(spark):
+    cases = {"a": [0.1, 0.2], "b": [1e30, 1.0], "c": [float("inf"), 1.0], "d": [float("nan"), 1.0], "e": [None, 3.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in cases.items() for v in vs], "k string, v double")
+    got = {r["k"]: (r["s"], r["m"]) for r in df.groupBy("k").agg(
+        exact_sum("v").alias("s"), exact_avg("v").alias("m")).collect()}
+    assert got["a"] == (0.3, 0.15) and got["b"] == (1e30, 5e29) and got["e"] == (3.0, 3.0)
+    assert got["c"] == (float("inf"), float("inf")) and got["d"][0] != got["d"][0]

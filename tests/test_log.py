@@ -55,6 +55,13 @@ def test_read_after_offsets_cap_and_partitions(spark):
     assert got == [("0", 5), ("0", 6), ("0", 7), ("1", 0), ("1", 1), ("1", 2)]
 
 
+def test_every_partition_is_read_by_default(spark):
+    msgs = [(str(p), 0, None, b64(b"{}"), T0) for p in (0, 15, 16, 99)]
+    out = L.read_after_offsets(spark.createDataFrame(msgs, MSG_SCHEMA),
+                               spark.createDataFrame([("g", "0", "0", T0)], COMMIT_SCHEMA), "g")
+    assert sorted(r.log_partition for r in out.collect()) == ["15", "16", "99"]
+
+
 def test_commit_rows(spark):
     msgs = [("3", 1000, None, "", T0), ("3", 1002, None, "", T0), ("4", 7, None, "", T0)]
     out = {r.log_partition: r.last_offset for r in

@@ -1,7 +1,9 @@
 import datetime as dt
+import json
 
 
 from kilowave.operators import quality as Q
+from kilowave.operators.contract_check import validate_contract
 from tests.helpers import DROP, UTC, bronze_rows, reading
 
 
@@ -112,3 +114,21 @@ def test_quarantine_keeps_raw_text(spark):
     q = Q.quarantine_rows(Q.check_bronze(a)).collect()[0]
     assert q.raw_value == "{bad" and q.validation_reason == "MISSING_REQUIRED_FIELD"
     assert q.quarantined_at is not None
+
+
+def test_text_after_a_body_makes_it_invalid(spark):
+    whole = json.dumps(reading())
+    bodies = [whole, f" {whole}\n", whole + "}", whole + ' {"x":1}', whole + ', "x": 1', whole + ", {}", whole + " end"]
+    rows = bronze_rows(spark, bodies)
+    meters = [r.meter_id for r in Q.parse_readings(rows).orderBy("stream_offset").collect()]
+    assert meters == ["MTR-1", "MTR-1", *[None] * 5]
+    kinds = [r.json_type for r in Q.decode_payload(rows).orderBy("stream_offset").collect()]
+    assert kinds == ["object", "object", *[None] * 5]
+    checked = validate_contract(rows).orderBy("stream_offset").collect()
+    assert [r.violations for r in checked] == [[], [], *[["$body"]] * 5]
+
+
+def test_kinds_of_single_values(spark):
+    bodies = ["12", '12, "b": 3', "[1,2]", "1,2", '"a"', "null", "true", "1]", "NaN"]
+    got = [r.json_type for r in Q.decode_payload(bronze_rows(spark, bodies)).orderBy("stream_offset").collect()]
+    assert got == ["number", None, "array", None, "string", "null", "boolean", None, "number"]
