@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kilowave.llm.storage import near_marks, read_table, stored
+from kilowave.llm.storage import near_marks, read_table, stored, tidy
 
 WORD = r"[^\\x20\\x09-\\x0D]+"
 FEWEST_WORDS = 50
@@ -93,6 +93,7 @@ def later_copies(ranks: DataFrame, length: int) -> DataFrame:
             .where("first <= last"))
 
 
+@tidy
 def repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS) -> DataFrame:
     """``doc_id, at``: positions of the lines that later copies of a run cover.
 

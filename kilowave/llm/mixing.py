@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kilowave.llm.storage import read_table, stored
+from kilowave.llm.storage import read_table, stored, tidy
 from kilowave.operators.ordering import with_positions
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -100,6 +100,7 @@ def land(copies: np.ndarray, size: np.ndarray, wanted: float, most_repeats: int)
     return copies
 
 
+@tidy
 def mix(docs: DataFrame, most_repeats: int = 3, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", seed: int = 7) -> DataFrame:
     """How often to take each document so that sources meet their targets.

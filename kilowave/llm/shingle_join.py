@@ -22,14 +22,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kilowave.llm.components import connected_components
 from kilowave.llm.shingles import shingle_hashes
-from kilowave.llm.storage import near_marks, read_table, stored
+from kilowave.llm.storage import near_marks, read_table, stored, tidy
 
 #: Counters for shingle frequencies: a fixed 16 MB, whatever the corpus holds.
 COUNTERS = 1 << 22
@@ -78,17 +78,15 @@ def matches_needed(frequency: np.ndarray, usual: float, n: int, overlap: int) ->
     return int(min(overlap, max(4, n // 32) * (1 + min(3, math.log2(1 + cost / 64)))))
 
 
-def indexed_sets(docs: DataFrame, percent: int, frequent: int) -> DataFrame:
+def indexed_sets(docs: DataFrame, shared: Broadcast, percent: int, frequent: int) -> DataFrame:
     """Per document: set size, a 64-bit name of the set, and its prefix.
 
     A task writes the prefix of equal sets once.  ``typical`` is high for sets
     made of shingles that others hold too; the first ``rare`` shingles of a
-    prefix are in at most ``frequent`` documents.
+    prefix are in at most ``frequent`` documents by the ``shared`` counts.
     """
-    spark = docs.sparkSession
-    counts = shingle_counts(docs)
-    usual = float(counts.mean() + 3 * math.sqrt(counts.mean()))
-    shared = spark.sparkContext.broadcast(counts)
+    mean = float(shared.value.mean())
+    usual = mean + 3 * math.sqrt(mean)
     fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("name", pa.int64()), ("needed", pa.int32()),
               ("rare", pa.int32()), ("typical", pa.float64()), ("prefix", pa.list_(pa.int64()))]
 
@@ -181,6 +179,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, percent: in
     return texts.select("a", "b", "text_a", "text_b").mapInPandas(compare, "a bigint, b bigint")
 
 
+@tidy
 def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                        text_col: str = "text", frequent: int = FREQUENT) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document.
@@ -193,7 +192,9 @@ def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    indexed = stored(indexed_sets(docs, percent, frequent), "indexed")
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+    indexed = stored(indexed_sets(docs, counts, percent, frequent), "indexed")
+    counts.destroy()
     sets = stored(indexed.where("name IS NOT NULL").groupBy("name").agg(
         F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("typical").alias("typical")), "sets")
     postings = stored(shared_postings(indexed, sets, percent), "postings")

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +16,42 @@ def read_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
+#: Folders that the running operator has written, see ``tidy``.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     This cuts the lineage, so a lost executor costs a re-read and never a
     recomputation, and every later pass sees the same rows.
     """
-    path = f"{run_root(df.sparkSession, label)}/{label}"
+    path = run_root(df.sparkSession, label)
+    if (written := _written.get()) is not None:
+        written.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store an operator's result, then remove the tables it made on the way."""
+    @wraps(operator)
+    def run(*args, **kwargs) -> DataFrame:
+        token = _written.set(written := [])
+        try:
+            result = stored(operator(*args, **kwargs), "result")
+            written.pop()
+            return result
+        finally:
+            _written.reset(token)
+            jvm = SparkSession.active()._jvm
+            conf = SparkSession.active()._jsc.hadoopConfiguration()
+            for path in map(jvm.org.apache.hadoop.fs.Path, written):
+                path.getFileSystem(conf).delete(path, True)
+
+    return run
+
+
 #: Most rows of a table of marks, and so the size of its broadcast.
 MARKS = 1 << 20
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowave.llm.components import connected_components
-from kilowave.llm.storage import read_table, stored
+from kilowave.llm.storage import read_table, stored, tidy
 from kilowave.llm.vectors import matrix, sample_units, unit, usable_vectors
 from kilowave.operators.ordering import with_positions
 
@@ -125,6 +125,7 @@ def compare_blocks(pair: pd.DataFrame, cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"node": nodes[has], "links": links[has].astype(np.int64), "root": root[has]})
 
 
+@tidy
 def join_vectors(rows: DataFrame, cosine: float = 0.95, id_col: str = "vec_id",
                  vector_col: str = "embedding") -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every vector.

@@ -8,6 +8,7 @@ import corpus_pipeline
 from kilowave.llm import (language, line_dedup, mixing, packing, personal_data, secret_scan,
                           shingle_join, tokens)
 from kilowave.llm.crf import fit
+from kilowave.session import checkpoint_root
 from tests.llm.samples import odd_documents
 
 #: Each with whether it answers rows without an id.
@@ -53,3 +54,11 @@ def test_stages_keep_columns(spark, name, stage):
         out.collect()
         if name != corpus_pipeline.STAGES[-1][0]:
             assert out.dtypes == docs.dtypes
+
+
+def test_operators_leave_only_their_result(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    result = shingle_join.shingle_components(odd_documents(spark))
+    left = {name for name in os.listdir(root) if name not in before and name.startswith("kilowave-")}
+    assert len(left) == 1 and result.count() == 14
