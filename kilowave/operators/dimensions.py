@@ -16,7 +16,7 @@ DEVICE_EVENT_COLUMNS = ("event_id", "meter_id", "device_id", "service_point_id",
                         "reading_date")
 
 
-def _latest(*cols: str) -> Column:
+def newest_values(*cols: str) -> Column:
     """Values of the newest reading: greatest interval start, then event id.
 
     One ``max_by`` over a struct keeps the aggregate partial (map-side) and
@@ -28,7 +28,7 @@ def _latest(*cols: str) -> Column:
 def device_dimension(silver: DataFrame, now: Column | None = None) -> DataFrame:
     """Latest meter, service point, firmware and status per device."""
     now = F.current_timestamp() if now is None else now
-    latest = _latest("meter_id", "service_point_id", "service_point_type",
+    latest = newest_values("meter_id", "service_point_id", "service_point_type",
                      "firmware_version", "meter_status", "event_id")
     return (silver.where(F.col("device_id").isNotNull())
             .groupBy("device_id")
@@ -43,7 +43,7 @@ def device_dimension(silver: DataFrame, now: Column | None = None) -> DataFrame:
 def service_point_dimension(silver: DataFrame, now: Column | None = None) -> DataFrame:
     """Latest meter and network placement per service point."""
     now = F.current_timestamp() if now is None else now
-    latest = _latest("service_point_type", "meter_id", "region_code", "feeder_id",
+    latest = newest_values("service_point_type", "meter_id", "region_code", "feeder_id",
                      "transformer_id", "customer_segment")
     return (silver.where(F.col("service_point_id").isNotNull())
             .groupBy("service_point_id")
@@ -70,7 +70,7 @@ def device_events(silver: DataFrame) -> DataFrame:
 
 def latest_reading_per_meter(silver: DataFrame) -> DataFrame:
     """Each meter's newest reading (greatest start, then greatest event id)."""
-    latest = _latest("event_id", "interval_start_utc", "consumption_kwh", "quality_code",
+    latest = newest_values("event_id", "interval_start_utc", "consumption_kwh", "quality_code",
                      "meter_status")
     return (silver.where(F.col("meter_id").isNotNull())
             .groupBy("meter_id").agg(latest.alias("l"))

@@ -1,16 +1,20 @@
 """Forecast features: usable readings, lags, rolling means and calendar.
 
-Offsets count rows per meter after filtering, not time, so a gap shifts the
-"one day ago" lag; the window is one shuffle on ``meter_id`` with every lag,
-lead and rolling mean evaluated in the same sorted pass.
+Offsets count rows per meter after filtering, so a gap shifts the "one day ago"
+lag; ``time_lag_features`` measures them in time instead.  Either way the window
+is one shuffle on ``meter_id`` with every lag, lead and rolling mean evaluated
+in the same sorted pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kilowave.contract import INTERVAL_SECONDS
 from kilowave.functions.time import day_of_week, is_weekend, utc_hour
 
 LAGS = (1, 4, 96)
@@ -45,11 +49,13 @@ def with_history(usable: DataFrame, target: bool = True) -> DataFrame:
     cols.append(F.avg(kwh).over(w.rowsBetween(-ROLLING_ROWS, -1)).alias("rolling_4_kwh"))
     if target:
         cols.append(F.lead(kwh, 1).over(w).alias("target_next_kwh"))
+    return usable.select("*", *cols, *_calendar())
+
+
+def _calendar() -> list[Column]:
     ts = F.col("interval_start_utc")
-    return usable.select(
-        "*", *cols,
-        utc_hour(ts).alias("hour"), day_of_week(ts).alias("day_of_week"),
-        is_weekend(ts).alias("is_weekend"))
+    return [utc_hour(ts).alias("hour"), day_of_week(ts).alias("day_of_week"),
+            is_weekend(ts).alias("is_weekend")]
 
 
 def _complete(cols) -> Column:
@@ -62,9 +68,37 @@ def _complete(cols) -> Column:
     return cond
 
 
-def training_features(usable: DataFrame) -> DataFrame:
-    """The 17-column training table; rows with any NULL or NaN are dropped."""
-    feats = with_history(usable).select(*FEATURE_COLUMNS)
+def training_features(usable: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """The 17-column training table; rows with any NULL or NaN are dropped.
+    ``keep`` names further columns of the readings to carry along."""
+    return _complete_features(with_history(usable).select(*FEATURE_COLUMNS, *keep))
+
+
+def time_lag_features(usable: DataFrame) -> DataFrame:
+    """The training table with lags, target and rolling mean by the clock.
+
+    A reading that should lie 15 minutes, an hour or a day away and does not
+    exist drops the row instead of shifting the lag.  Of several readings of one
+    interval the greatest event id counts.
+    """
+    own = F.struct("consumption_kwh", "reading_date", "temperature_c", "humidity_pct", "voltage_v",
+                   "demand_kw", "tariff_code", "customer_segment")
+    single = (usable.groupBy("meter_id", "interval_start_utc").agg(F.max_by(own, "event_id").alias("r"))
+              .select("meter_id", "interval_start_utc", "r.*"))
+    clock = Window.partitionBy("meter_id").orderBy(F.unix_micros("interval_start_utc"))
+    step = INTERVAL_SECONDS * 1_000_000
+
+    def at(intervals: int) -> Column:
+        return F.max("consumption_kwh").over(clock.rangeBetween(intervals * step, intervals * step))
+
+    lags = [at(-n).alias(f"lag_{n}_kwh") for n in LAGS]
+    rolling = F.avg("consumption_kwh").over(clock.rangeBetween(-ROLLING_ROWS * step, -1))
+    return _complete_features(single.select("*", *lags, at(1).alias("target_next_kwh"),
+                                            rolling.alias("rolling_4_kwh"), *_calendar())
+                              .select(*FEATURE_COLUMNS))
+
+
+def _complete_features(feats: DataFrame) -> DataFrame:
     floats = {"target_next_kwh", "lag_1_kwh", "lag_4_kwh", "lag_96_kwh", "rolling_4_kwh",
               "temperature_c", "humidity_pct", "voltage_v", "demand_kw"}
     return feats.where(_complete([(c, c in floats) for c in FEATURE_COLUMNS]))

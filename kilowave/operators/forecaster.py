@@ -7,8 +7,9 @@ table, split in time at the approximate 80th percentile of interval start.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -103,6 +104,28 @@ def holdout_metrics(model: PipelineModel, train: DataFrame, test: DataFrame) ->
     )
 
 
+def backtest(features: DataFrame, parallelism: int = 4) -> DataFrame:
+    """The forecaster's error on each date, trained anew on all dates before it.
+
+    ``features`` also hold ``consumption_kwh``, the forecast of the persistence
+    baseline.  A date's result is one row; ``parallelism`` models train at once.
+    """
+    err = F.col("consumption_kwh") - F.col(LABEL)
+
+    def test(date: dt.date) -> tuple:
+        train, held_out = features.where(F.col("reading_date") < date), features.where(F.col("reading_date") == date)
+        model = holdout_metrics(train_forecaster(train), train, held_out).first()
+        baseline = held_out.agg(F.avg(F.abs(err)), F.sqrt(F.avg(err * err))).first()
+        return (date, train.count(), model.test_rows, model.mae, model.rmse, *baseline, model.baseline_mae)
+
+    dates = sorted(r[0] for r in features.select("reading_date").distinct().collect())
+    with ThreadPoolExecutor(parallelism) as pool:
+        rows = list(pool.map(inheritable_thread_target(features.sparkSession)(test), dates[1:]))
+    return features.sparkSession.createDataFrame(
+        rows, "reading_date date, train_rows bigint, test_rows bigint, model_mae double, model_rmse double, "
+              "persistence_mae double, persistence_rmse double, mean_mae double")
+
+
 def run_id(now: dt.datetime | None = None) -> str:
     """UTC run id such as ``20260309T000000Z``."""
     now = now or dt.datetime.now(dt.timezone.utc)

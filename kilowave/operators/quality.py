@@ -14,6 +14,7 @@ from kilowave.functions.time import utc_date
 JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
 
 LATE_ARRIVAL = "LATE_ARRIVAL"
+TEXT_FIELDS = [name for name, kind in C.READING_FIELDS if kind.typeName() in ("string", "timestamp")]
 
 
 def is_blank(body: Column) -> Column:
@@ -51,14 +52,30 @@ def parse_payload(body: Column, schema=C.READING_SCHEMA) -> Column:
     return F.coalesce(parsed, nulls)
 
 
+def untyped_payload(body: Column) -> Column:
+    """The body as a variant if a text or time field seems to hold anything but
+    text, else NULL: Spark's JSON reader turns such values into text."""
+    suspect = F.when(body.rlike(rf'"({"|".join(TEXT_FIELDS)})"\s*:\s*[^"\sn]'), body)
+    return F.try_parse_json(F.regexp_replace(suspect, r":\s*-?(NaN|Infinity)", ":null"))
+
+
 def parse_readings(bronze: DataFrame, keep: Iterable[str] = C.BRONZE_COLUMNS) -> DataFrame:
     """Bronze rows with the 31 reading fields parsed from ``raw_value``.
 
     ``keep`` names the Bronze columns carried along for lineage.
     """
     keep = [c for c in keep if c in bronze.columns]
-    return (bronze.select(*keep, parse_payload(F.col("raw_value")).alias("_r"))
-            .select(*keep, *[F.col(f"_r.{c}").alias(c) for c in C.READING_COLUMNS]))
+
+    def field(name: str) -> Column:
+        value = F.col(f"_r.{name}")
+        if name not in TEXT_FIELDS:
+            return value.alias(name)
+        kind = F.schema_of_variant(F.variant_get("_untyped", f"$.{name}", "variant"))
+        return F.when(F.coalesce(kind == "STRING", F.lit(True)), value).alias(name)
+
+    body = F.col("raw_value")
+    return (bronze.select(*keep, parse_payload(body).alias("_r"), untyped_payload(body).alias("_untyped"))
+            .select(*keep, *[field(c) for c in C.READING_COLUMNS]))
 
 
 def rule_checks() -> list[tuple[str, Column]]:

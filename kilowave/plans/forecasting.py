@@ -10,6 +10,7 @@ from kilowave.operators import forecaster as M
 from kilowave.operators.forecasts import PREDICTION_COLUMNS, PREDICTION_KEYS
 from kilowave.plans.readings import silver
 from kilowave.plans.refresh import new_lakehouse
+from kilowave.session import checkpoint_root
 from kilowave.sources.tables import Lakehouse
 
 CANDIDATE_VERSION = "candidate-v1"
@@ -19,9 +20,27 @@ def _usable(spark: SparkSession, source_dir: str) -> DataFrame:
     return FT.usable_readings(silver(spark, source_dir))
 
 
-def training_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 17-column training table; an empty table fails the query."""
-    return M.require_rows(FT.training_features(_usable(spark, source_dir)), "feature table")
+def _stored_features(lake: Lakehouse, features: DataFrame) -> DataFrame:
+    lake.overwrite("ml", "meter_features", features)
+    return M.require_rows(lake.table("ml", "meter_features"), "feature table").select(*FT.FEATURE_COLUMNS)
+
+
+def training_features(spark: SparkSession, source_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Overwrite the 17-column training table; an empty one fails the job."""
+    return _stored_features(lake or new_lakehouse(spark, "features"),
+                            FT.training_features(_usable(spark, source_dir)))
+
+
+def time_lag_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The training table with lags by the clock; an empty one fails the job."""
+    return _stored_features(new_lakehouse(spark, "time-lags"), FT.time_lag_features(_usable(spark, source_dir)))
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str, log: str = "archived_messages") -> DataFrame:
+    """Day-by-day error of the forecaster and of persistence over a log."""
+    checkpoint_root(spark)
+    usable = FT.usable_readings(silver(spark, source_dir, log))
+    return M.backtest(FT.training_features(usable, keep=["consumption_kwh"]).checkpoint())
 
 
 def time_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -39,10 +58,7 @@ def fit(lake: Lakehouse, usable: DataFrame):
 
     Returns (run id, model path, model, train, test).
     """
-    feats = FT.training_features(usable)
-    lake.overwrite("ml", "meter_features", feats)
-    stored = M.require_rows(lake.table("ml", "meter_features"), "feature table")
-    train, test, _ = M.time_split(stored)
+    train, test, _ = M.time_split(_stored_features(lake, FT.training_features(usable)))
     model = M.train_forecaster(train)
     rid = M.run_id()
     path = M.save_model(model, f"{lake.root}/models", rid)

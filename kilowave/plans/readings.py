@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from kilowave import contract as C
 from kilowave.operators import dimensions as D
 from kilowave.operators import kpis as K
+from kilowave.operators import meters as MT
+from kilowave.operators import network as N
 from kilowave.operators import quality as Q
 from kilowave.operators import rollups as R
 from kilowave.operators.contract_check import validate_contract as _validate_contract
@@ -24,9 +26,9 @@ from kilowave.sources.files import read_table
 TRAILING_AS_OF = dt.datetime(2026, 3, 9, 0, 0, tzinfo=dt.timezone.utc)
 
 
-def messages(spark: SparkSession, source_dir: str) -> DataFrame:
+def messages(spark: SparkSession, source_dir: str, log: str = "meter_messages") -> DataFrame:
     use_utc(spark)
-    return read_table(spark, source_dir, "meter_messages")
+    return read_table(spark, source_dir, log)
 
 
 def bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,8 +39,8 @@ def checked(spark: SparkSession, source_dir: str, late_after_hours: int | None =
     return Q.check_bronze(bronze(spark, source_dir), late_after_hours)
 
 
-def silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Q.silver_readings(checked(spark, source_dir))
+def silver(spark: SparkSession, source_dir: str, log: str = "meter_messages") -> DataFrame:
+    return Q.silver_readings(Q.check_bronze(L.land_bronze(messages(spark, source_dir, log))))
 
 
 def intervals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -141,6 +143,32 @@ def daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.daily_usage(intervals(spark, source_dir))
 
 
+def meter_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each meter's missing intervals, to watch data completeness."""
+    return MT.meter_gap_report(silver(spark, source_dir))
+
+
+def revenue_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Meters whose readings may hide lost revenue."""
+    return MT.revenue_watchlist(silver(spark, source_dir))
+
+
+def network_peaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily load peaks of feeders and transformers."""
+    return N.network_peaks(silver(spark, source_dir))
+
+
+def outage_triage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transformers with affected service points over the last day."""
+    return N.outage_triage(silver(spark, source_dir))
+
+
+def feeder_capacity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecast load per feeder, flagged where it exceeds every load before."""
+    return N.feeder_capacity_forecast(read_table(spark, source_dir, "meter_forecasts"),
+                                      silver(spark, source_dir))
+
+
 def energy_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver(spark, source_dir)
     i = R.interval_usage(s)

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowave import contract as C
@@ -60,7 +62,8 @@ def ingest_once(lake: Lakehouse, messages: DataFrame, group: str,
     n = batch.count()
     if n == 0:
         return 0
-    lake.insert_if_absent("bronze", "meter_reading", L.to_bronze(batch), BRONZE_KEYS)
+    lake.insert_if_absent("bronze", "meter_reading", L.to_bronze(batch), BRONZE_KEYS,
+                          near=L.same_range(batch))
     lake.append("bronze", "stream_consumer_checkpoint", L.commit_rows(batch, group))
     return n
 
@@ -77,16 +80,27 @@ def ingest_until_drained(lake: Lakehouse, messages: DataFrame, group: str,
 
 # ---- refine ----------------------------------------------------------------
 
+def touched_dates(lake: Lakehouse, candidates: DataFrame) -> list:
+    """Dates of the candidates and of the stored readings of the same events.
+    Reads two columns of Silver."""
+    stored = lake.table("silver", "interval_reading").select("event_id", "reading_date")
+    dates = stored.join(candidates.select("event_id"), "event_id", "left_semi").select("reading_date")
+    return [r[0] for r in dates.union(candidates.select("reading_date")).distinct().collect()]
+
+
 def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
     """Merge Silver candidates: per event the newest delivery across stored
     and new rows wins.  Returns the candidates that Silver now holds
     (checkpointed) with the dates and keys of the rows they replaced.
 
     A candidate that is stored already, by a run that stopped halfway, counts
-    as new: what depends on it may still be missing.
+    as new: what depends on it may still be missing.  Only the dates that the
+    candidates touch are read and rewritten.
     """
+    dates = touched_dates(lake, candidates)
     stored = lake.table("silver", "interval_reading").select(*C.SILVER_COLUMNS)
-    touched = stored.join(candidates.select("event_id"), "event_id", "left_semi")
+    touched = stored.where(F.col("reading_date").isin(dates))
+    touched = touched.join(candidates.select("event_id"), "event_id", "left_semi")
     both = touched.withColumn("_stored", F.lit(True)).unionByName(
         candidates.select(*C.SILVER_COLUMNS).withColumn("_stored", F.lit(False)))
     winners = Q.dedupe_events(both, first=[F.col("_stored")]).where(~F.col("_stored")).drop("_stored")
@@ -95,7 +109,7 @@ def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
                          F.col("service_point_id").alias("_old_service_point"))
     changed = winners.join(old, "event_id", "left").checkpoint()
     lake.upsert("silver", "interval_reading", changed.drop("_old_date", "_old_device",
-                                                            "_old_service_point"), ["event_id"])
+                                                            "_old_service_point"), ["event_id"], dates)
     return changed
 
 
@@ -107,12 +121,12 @@ def refresh_dimensions(lake: Lakehouse, changed: DataFrame | None) -> None:
             ("service_point", "service_point_id", "_old_service_point",
              D.service_point_dimension)):
         if changed is None:
-            rows = build(silver)
-        else:
-            keys = changed.select(F.col(key)).union(changed.select(F.col(old))) \
-                          .where(F.col(key).isNotNull()).distinct()
-            rows = build(silver.join(keys, key, "left_semi"))
-        lake.upsert("silver", table, rows, [key])
+            lake.overwrite("silver", table, build(silver))
+            continue
+        keys = changed.select(F.col(key)).union(changed.select(F.col(old))) \
+                      .where(F.col(key).isNotNull()).distinct()
+        # A correction can take a device's only reading away, and its row too.
+        lake.replace("silver", table, build(silver.join(keys, key, "left_semi")), keys)
 
 
 def refresh_gold(lake: Lakehouse, dates: list | None) -> None:
@@ -158,6 +172,71 @@ def refine(lake: Lakehouse, bronze_rows: DataFrame | None = None,
     return dates
 
 
+#: Keys of the tables that a refresh rewrites in part.
+REWRITTEN = {
+    ("silver", "interval_reading"): ("event_id",),
+    ("silver", "device"): ("device_id",),
+    ("silver", "service_point"): ("service_point_id",),
+    ("gold", "meter_interval_usage"): R.INTERVAL_KEYS,
+    ("gold", "service_point_daily_usage"): R.DAILY_KEYS,
+}
+REFRESHED = (("bronze", "meter_reading"), ("bronze", "meter_reading_quarantine"),
+             ("silver", "device_event"), *REWRITTEN)
+RUN_TIME_COLUMNS = ("refreshed_at", "updated_at")
+
+
+def compare_rows(before: DataFrame, after: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """One row: how many keys were added, changed and removed.
+
+    NULL equals NULL and NaN equals NaN; run times and float differences within
+    1e-9 of the value do not count.
+    """
+    keys = list(keys)
+    match = reduce(and_, [F.col(f"b.{k}").eqNullSafe(F.col(f"a.{k}")) for k in keys])
+
+    def same(name: str, kind: str) -> Column:
+        old, new = F.col(f"b.{name}"), F.col(f"a.{name}")
+        close = F.abs(old - new) <= 1e-9 * F.greatest(F.abs(old), F.abs(new)) if kind == "double" else F.lit(False)
+        return old.eqNullSafe(new) | F.coalesce(close, F.lit(False))
+
+    equal = reduce(and_, [same(c, kind) for c, kind in before.dtypes if c not in (*keys, *RUN_TIME_COLUMNS)])
+    old, new = (df.withColumn("_here", F.lit(True)).alias(side) for df, side in ((before, "b"), (after, "a")))
+    was, is_ = F.col("b._here").isNotNull(), F.col("a._here").isNotNull()
+    return old.join(new, match, "full").agg(
+        F.count_if(~was).alias("rows_added"), F.count_if(was & is_ & ~equal).alias("rows_changed"),
+        F.count_if(~is_).alias("rows_removed"))
+
+
+def refresh_stored(lake: Lakehouse, messages: DataFrame) -> DataFrame:
+    """Add log messages to a lakehouse that holds data, and report per table
+    what that changed.
+
+    Bronze, quarantine and device events only gain rows, so their counts tell
+    everything.  Of Silver and Gold, the dates that the messages touch are
+    copied before the refresh and compared with the result.
+    """
+    rows = L.land_bronze(messages).checkpoint()
+    dates = touched_dates(lake, Q.silver_readings(Q.check_bronze(rows)))
+
+    def scope(name: tuple[str, str]) -> DataFrame:
+        table = lake.table(*name)
+        return table.where(F.col("reading_date").isin(dates)) if lake.partition_column(*name) else table
+
+    counts = {name: lake.count(*name) for name in REFRESHED}
+    copies = {name: scope(name).checkpoint() for name in REWRITTEN}
+    lake.insert_if_absent("bronze", "meter_reading", rows, BRONZE_KEYS, near=L.same_range(messages))
+    refine(lake, rows, full=False)
+    report = []
+    for name in REFRESHED:
+        after = lake.count(*name)
+        added, changed, removed = after - counts[name], 0, 0
+        if name in REWRITTEN:
+            added, changed, removed = compare_rows(copies[name], scope(name), REWRITTEN[name]).first()
+        report.append((".".join(name), counts[name], added, changed, removed, after))
+    return lake.spark.createDataFrame(report, "table_name string, rows_before bigint, rows_added bigint, "
+                                              "rows_changed bigint, rows_removed bigint, rows_after bigint")
+
+
 def silver_table(lake: Lakehouse) -> DataFrame:
     return lake.table("silver", "interval_reading").select(*C.SILVER_COLUMNS)
 
@@ -203,13 +282,9 @@ def reset_and_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     lake.create()
     ingest_until_drained(lake, _messages(spark, source_dir), INGEST_GROUP)
     refine(lake)
-    names = [("bronze", "meter_reading"), ("bronze", "meter_reading_quarantine"),
-             ("silver", "interval_reading"), ("silver", "device"), ("silver", "service_point"),
-             ("silver", "device_event"), ("gold", "meter_interval_usage"),
-             ("gold", "service_point_daily_usage")]
     frames = [lake.table(layer, table).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(f"{layer}.{table}").alias("table_name"), "row_count")
-              for layer, table in names]
+              for layer, table in REFRESHED]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -9,6 +9,8 @@ size is decoded and deduplicated in parallel instead of on one machine.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +74,26 @@ def land_bronze(messages: DataFrame) -> DataFrame:
     return to_bronze(decode_messages(distinct_positions(messages)))
 
 
+def same_range(messages: DataFrame) -> Column:
+    """A condition on Bronze rows that holds for each position of ``messages``:
+    the range of offsets of each log partition."""
+    ranges = messages.groupBy("log_partition").agg(F.min("log_offset"), F.max("log_offset")).collect()
+    return reduce(or_, [(F.col("stream_partition") == p) & F.col("stream_offset").between(low, high)
+                        for p, low, high in ranges], F.lit(False))
+
+
+def broker_messages(records: DataFrame) -> DataFrame:
+    """A broker's records as log messages.
+
+    Records have the columns ``key`` and ``value`` (binary), ``topic``,
+    ``partition``, ``offset`` and ``timestamp``, as Spark's Kafka source gives them.
+    """
+    return records.select(
+        F.col("partition").cast("string").alias("log_partition"), F.col("offset").alias("log_offset"),
+        F.base64("key").alias("msg_key"), F.base64("value").alias("msg_value"),
+        F.col("timestamp").alias("published_at"))
+
+
 def latest_offsets(commits: DataFrame) -> DataFrame:
     """Each consumer group's position per partition from the commit log.
 

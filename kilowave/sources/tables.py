@@ -8,7 +8,8 @@ rewritten with dynamic partition overwrite:
 
 * insert-if-absent: anti-join the source against the stored keys, append;
 * upsert: rewrite the partitions holding the source rows or the rows they
-  replace, and drop partitions that end up empty.
+  replace, and drop partitions that end up empty;
+* replace: rewrite an unpartitioned table without the rows of given keys.
 
 Merged rows are checkpointed before the rewrite, because a table cannot be
 overwritten while the plan that reads it is still running.
@@ -18,9 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kilowave import contract as C
 
@@ -192,36 +192,35 @@ class Lakehouse:
                        f"PARTITION ({part} = {prefix}'{sql_value}')")
 
     def insert_if_absent(self, layer: str, table: str, source: DataFrame,
-                         keys: Iterable[str]) -> int:
+                         keys: Iterable[str], near: Column | None = None) -> None:
         """Append source rows whose key is not stored yet; stored rows never
-        change.  The source is deduplicated on the key first.  Returns the
-        number of rows inserted."""
+        change.  The source is deduplicated on the key first.  ``near`` is a
+        condition that every stored row with a key of the source meets; it
+        keeps the scan of stored keys small."""
         keys = list(keys)
-        source = source.dropDuplicates(keys).checkpoint()
-        stored = self.table(layer, table).select(*keys)
-        part = self.partition_column(layer, table)
-        if part in keys:
-            # Only the partitions the source touches can hold its keys, so the
-            # stored-key scan is pruned to them (e.g. the batch's log partitions).
-            values = [r[0] for r in source.select(part).distinct().collect()]
-            stored = stored.where(F.col(part).isin(values))
-        fresh = source.join(stored, keys, "left_anti").checkpoint()
-        n = fresh.count()
-        if n:
-            self.append(layer, table, fresh)
-        return n
-
-    def upsert(self, layer: str, table: str, source: DataFrame, keys: Iterable[str]) -> list:
+        stored = self.table(layer, table)
+        stored = (stored if near is None else stored.where(near)).select(*keys)
+        self.append(layer, table, source.dropDuplicates(keys).join(stored, keys, "left_anti"))
+
+    def replace(self, layer: str, table: str, rows: DataFrame, replaced: DataFrame) -> None:
+        """Remove the rows whose key is in ``replaced`` and add ``rows``."""
+        kept = self.table(layer, table).join(replaced, replaced.columns, "left_anti")
+        self.overwrite(layer, table, self._aligned(kept, layer, table).unionByName(
+            self._aligned(rows, layer, table)).checkpoint())
+
+    def upsert(self, layer: str, table: str, source: DataFrame, keys: Iterable[str],
+               affected: list | None = None) -> list:
         """Replace stored rows matching the source key whole; insert the rest.
 
         Never deletes a key.  For a partitioned table only the partitions of
         the source rows and of the rows they replace are rewritten; those left
         empty are dropped.  NULL keys never match.  Returns the affected
-        partition values.
+        partition values; a caller that knows them already passes them with a
+        source that is cheap to read again.
         """
         keys = list(keys)
         part = self.partition_column(layer, table)
-        src = source.checkpoint()
+        src = source.checkpoint() if affected is None else source
         target = self.table(layer, table)
         key_rows = src.select(*keys).where(_all_present(keys))
         if part is None:
@@ -230,9 +229,9 @@ class Lakehouse:
                 self._aligned(src, layer, table)).checkpoint()
             self.overwrite(layer, table, merged)
             return []
-        replaced_parts = target.join(key_rows, keys, "left_semi").select(part)
-        affected_df = src.select(part).union(replaced_parts).distinct()
-        affected = [r[0] for r in affected_df.collect()]
+        if affected is None:
+            replaced_parts = target.join(key_rows, keys, "left_semi").select(part)
+            affected = [r[0] for r in src.select(part).union(replaced_parts).distinct().collect()]
         if not affected:
             return []
         scope = target.where(F.col(part).isin(affected))
@@ -248,7 +247,3 @@ def _all_present(keys: Sequence[str]):
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return cond
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -32,11 +32,10 @@ def test_upsert_moves_event_and_drops_empty_partition(spark):
 def test_insert_if_absent_is_idempotent(spark):
     lake = new_lakehouse(spark, "test-insert")
     q = Q.quarantine_rows(Q.check_bronze(bronze_rows(spark, ["{bad", "", "{bad"])))
-    assert lake.insert_if_absent("bronze", "meter_reading_quarantine", q,
-                                 ["stream_partition", "stream_offset"]) == 3
+    lake.insert_if_absent("bronze", "meter_reading_quarantine", q, ["stream_partition", "stream_offset"])
     stored = lake.table("bronze", "meter_reading_quarantine").collect()
-    assert lake.insert_if_absent("bronze", "meter_reading_quarantine", q,
-                                 ["stream_partition", "stream_offset"]) == 0
+    assert len(stored) == 3
+    lake.insert_if_absent("bronze", "meter_reading_quarantine", q, ["stream_partition", "stream_offset"])
     again = lake.table("bronze", "meter_reading_quarantine").collect()
     assert sorted(map(tuple, stored)) == sorted(map(tuple, again))
 
