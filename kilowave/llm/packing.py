@@ -12,7 +12,6 @@ equal length.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -30,9 +29,8 @@ END_OF_DOCUMENT = 0
 ROUNDS = 200
 COMMON_LENGTHS = 64
 RANKED_AT_ONCE = 20_000
-PIECE_SCHEMA = ("doc_id bigint, start bigint, length int, ids_crc32 bigint, "
-                "part_crc32 array<bigint>, doc_tokens bigint")
-PACKED_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
+PIECE_SCHEMA = "doc_id bigint, start bigint, length int, ids binary, doc_tokens bigint"
+PACKED_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, "
                  "doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
@@ -47,22 +45,15 @@ def binary_parts(length: int) -> list[int]:
 
 
 def cut_document(doc_id: int, ids: bytes, window: int) -> Iterator[tuple]:
-    """Full windows, then the tail with checksums of its power-of-two parts."""
+    """Full windows, then the tail."""
     total = len(ids) // 4
-    view = memoryview(ids)
-    for start in range(0, total - total % window, window):
-        yield (doc_id, start, window, zlib.crc32(view[4 * start:4 * (start + window)]), None, total)
-    if tail := total % window:
-        start = at = total - tail
-        parts = []
-        for part in binary_parts(tail):
-            parts.append(zlib.crc32(view[4 * at:4 * (at + part)]))
-            at += part
-        yield (doc_id, start, tail, zlib.crc32(view[4 * start:]), parts, total)
+    for start in range(0, total, window):
+        piece = ids[4 * start:4 * (start + window)]
+        yield doc_id, start, len(piece) // 4, piece, total
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
-    """Tokenise whole texts and cut them; ids stay inside the task."""
+    """Tokenise whole texts and cut them."""
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -71,8 +62,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame
             rows = [row for doc_id, values in zip(batch["doc_id"].tolist(),
                                                   encoder.values(batch["text"].tolist()))
                     for row in cut_document(doc_id, b"".join([*values, end]), window)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32",
-                                              "part_crc32", "doc_tokens"])
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         cut, PIECE_SCHEMA)
@@ -202,9 +192,10 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, most_padding:
 
     ``window`` is a power of two.  Each document's ids end with id 0, so a null
     or empty text is one piece of one id.  Returns one row per piece: its
-    document, start and length there, checksum of its ids, the document's
-    tokens, the sequence and the offset in it.  Repeated rows are each packed;
-    rows without an id are left out.  An empty table gives no pieces.
+    document, start and length there, its token ids, the document's tokens, the
+    sequence and the offset in it.  ``ids`` holds four bytes per token, which
+    ``numpy.frombuffer(ids, "<u4")`` reads.  Repeated rows are each packed; rows
+    without an id are left out.  An empty table gives no pieces.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"),
                        F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
@@ -224,7 +215,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, most_padding:
     key = plan.places[:, 0] << 40 | plan.places[:, 1]
 
     def put(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+        names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         for batch in batches:
             length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
             is_full = length == window
@@ -243,20 +234,22 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, most_padding:
             rows = batch[~is_full & ~whole]
             length = rows["length"].to_numpy()
             rank = rows["rank"].to_numpy() - plan.cut_from[length % window]
-            start, nth = rows["start"].to_numpy().copy(), np.zeros(len(rows), dtype=np.int64)
+            taken = np.zeros(len(rows), dtype=np.int64)
             for k, size in enumerate(sizes.tolist()):
                 own = has[length % window, k]
                 at = first_at[k] + (before[length[own], k] + rank[own]) * size
-                crc = [parts[i] for parts, i in zip(rows["part_crc32"][own], nth[own])]
+                ids = [x[4 * i:4 * (i + size)] for x, i in zip(rows["ids"][own], taken[own].tolist())]
                 yield rows[own].assign(
-                    start=start[own], length=size, ids_crc32=np.array(crc, dtype=np.int64),
+                    start=rows["start"][own] + taken[own], length=size, ids=ids,
                     sequence_id=full + plan.sequences + at // window, offset=at % window)[names]
-                start[own] += size
-                nth[own] += 1
+                taken[own] += size
 
     return ranked(pieces, int(counts.sum())).mapInPandas(put, PACKED_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document packed into sequences of at most 1024 tokens."""
-    return pack(read_table(spark, source_dir, "documents"), byte_bpe_path())
+    """Every document packed into sequences of at most 1024 tokens, with a
+    checksum in place of each piece's ids."""
+    pieces = pack(read_table(spark, source_dir, "documents"), byte_bpe_path())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")

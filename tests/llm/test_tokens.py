@@ -1,5 +1,4 @@
 import os
-import zlib
 
 import numpy as np
 import pytest
@@ -36,7 +35,7 @@ def test_packed_pieces_restore_every_document(spark):
         for r in sorted((r for r in rows if r["doc_id"] == doc_id), key=lambda r: r["start"]):
             assert r["start"] == at and r["doc_tokens"] == len(ids)
             at += r["length"]
-            assert r["ids_crc32"] == zlib.crc32(ids[r["start"]:at].tobytes())
+            assert np.array_equal(np.frombuffer(r["ids"], "<u4"), ids[r["start"]:at])
         assert at == len(ids)
     ends = {}
     for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
