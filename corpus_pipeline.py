@@ -24,8 +24,15 @@ def nested(docs: DataFrame) -> DataFrame:
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no recognisable language."""
-    found = language.identify(F.col("doc.text"), language.train(docs))
+    """Drop documents without letters and those in no recognisable language.
+
+    Languages are learned from the labels in ``lang``.  If no text with letters
+    has one, no language can be told, and all documents with letters stay.
+    """
+    model = language.train(docs)
+    if not model.weights.any():
+        return docs.where(r"text RLIKE '\\p{L}'")
+    found = language.identify(F.col("doc.text"), model)
     return (nested(docs).withColumn("found", found)
             .where((F.col("found.lang_pred") != language.UNDETERMINED)
                    & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*"))

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kilowave.llm import (language, line_dedup, mixing, packing, personal_data, secret_scan,
@@ -56,6 +57,14 @@ def test_stages_keep_columns(spark, name, stage):
             assert out.dtypes == docs.dtypes
 
 
+@pytest.mark.parametrize("labelled", ["false", "text = '7'"])
+def test_unlabelled_documents_stay(spark, labelled):
+    docs = odd_documents(spark).withColumn("lang", F.expr(f"IF({labelled}, 'en', NULL)"))
+    kept = corpus_pipeline.keep_languages(spark, docs, os.devnull).collect()
+    want = [r["doc_id"] for r in docs.collect() if any(map(str.isalpha, r["text"] or ""))]
+    assert sorted((r["doc_id"] for r in kept), key=str) == sorted(want, key=str)
+
+
 def test_operators_leave_only_their_result(spark):
     root = checkpoint_root(spark).removeprefix("file:")
     before = set(os.listdir(root))
