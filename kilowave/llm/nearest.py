@@ -4,7 +4,9 @@ A table hashes a unit vector to the cells of a few random projections.  A
 neighbour often lies just across the border of a cell, so a query visits the
 perturbed cells too, in the order in which they are likely to hold a neighbour,
 until the share of neighbours that the table should find is reached.  The
-candidates of all tables are merged and ranked by their exact cosine.
+candidates of all tables are merged and ranked by their exact cosine.  Where
+neighbours are so far away that too many cells would be needed, the query is
+compared with all vectors instead.
 """
 
 from __future__ import annotations
@@ -43,7 +45,10 @@ class Hashing:
         return units @ self.lines[table] / CELL_WIDTH + self.shifts[table]
 
     def probes(self, place: np.ndarray) -> np.ndarray:
-        """Cells to visit for one query, the most promising first."""
+        """Cells to visit for one query, the most promising first.
+
+        There are none if ``MOST_PROBES`` cells do not reach the wanted share.
+        """
         reach = math.ceil(3 * self.distance / CELL_WIDTH)
         steps = np.arange(-reach, reach + 1)
         cells, chance = np.zeros((1, 0), dtype=np.int64), np.ones(1)
@@ -55,7 +60,8 @@ class Hashing:
                                      np.tile(steps + math.floor(at), len(cells))])
             best = np.argsort(-chance, kind="stable")[:MOST_PROBES]
             cells, chance = cells[best], chance[best]
-        return cells[:int(np.searchsorted(np.cumsum(chance), self.share)) + 1]
+        reached = np.cumsum(chance)
+        return cells[:int(np.searchsorted(reached, self.share)) + 1 if reached[-1] >= self.share else 0]
 
 
 def fit_hashing(sample: np.ndarray, rows: int) -> Hashing:
@@ -82,6 +88,8 @@ def hashed(vectors: DataFrame, hashing: Hashing, probing: bool) -> DataFrame:
                 cells = ([hashing.probes(p) for p in places] if probing
                          else np.floor(places).astype(np.int64)[:, None, :])
                 counts = [len(c) for c in cells]
+                if not sum(counts):
+                    continue
                 rows = batch.loc[batch.index.repeat(counts), ["vec_id", "vector"]]
                 rows["bucket"] = [",".join(map(str, (table, *c))) for cs in cells for c in cs.tolist()]
                 yield rows[["bucket", "vec_id", "vector"]]
@@ -99,7 +107,8 @@ def search(rows: DataFrame, queries: str, k: int = 5, id_col: str = "vec_id",
     smaller id.  Of equal vectors the ``k + 1`` smallest ids are indexed, which
     no result can exceed.  Vectors that are null, zero or hold null or
     non-finite components take no part, nor do rows without an id.  A query whose
-    buckets hold fewer than ``k`` candidates is compared with all vectors.
+    buckets hold fewer than ``k`` candidates, or that needs too many buckets, is
+    compared with all vectors.
     """
     vectors = usable_vectors(rows, id_col, vector_col)
     same = Window.partitionBy("vector").orderBy("vec_id")
@@ -150,9 +159,15 @@ def search(rows: DataFrame, queries: str, k: int = 5, id_col: str = "vec_id",
     lacking = stored(vectors.where(queries).join(full, "vec_id", "left_anti"), "lacking")
     if lacking.isEmpty():
         return found
-    blocks = -(-count // GROUP_ROWS)
-    everything = ranked(lacking.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
-                        index.withColumn("share", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")), "share")
+    # Each block of queries meets each block of vectors in a group of its own.
+    blocks, parts = -(-count // GROUP_ROWS), -(-lacking.count() // GROUP_ROWS)
+
+    def dealt(rows: DataFrame, own: str, into: int, other: str, among: int) -> DataFrame:
+        return (rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(into)).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(among - 1)))))
+
+    everything = ranked(dealt(lacking, "part", parts, "share", blocks),
+                        dealt(index, "share", blocks, "part", parts), "part", "share")
     return found.join(full.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi").unionByName(everything)
 
 

@@ -46,6 +46,18 @@ def test_search_finds_neighbours(spark, vectors, monkeypatch, bucket_rows):
     assert hits >= (0.9 if bucket_rows < 100 else 1.0) * 5 * len(got)
 
 
+def test_search_finds_distant_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BUCKET_ROWS", 1)  # as many projections as a very large table has
+    monkeypatch.setattr(nearest, "GROUP_ROWS", 7)
+    rows = np.random.default_rng(5).normal(size=(800, 48)).astype(np.float32)
+    vectors = [(k, r.tolist(), None) for k, r in enumerate(rows)]
+    found = nearest.search(spark.createDataFrame(vectors, SCHEMA), "vec_id % 50 = 0").collect()
+    near = cosines(vectors) - 2 * np.eye(len(vectors))
+    best = {(q, int(v)) for q in range(0, 800, 50) for v in np.argsort(-near[q])[:5]}
+    assert len(found) == len(best)
+    assert len({(r["query_id"], r["vec_id"]) for r in found} & best) >= 0.9 * len(best)
+
+
 def test_few_vectors(spark, vectors):
     rows = nearest.search(spark.createDataFrame(vectors[:3], SCHEMA), "vec_id = 0").collect()
     assert sorted(r["vec_id"] for r in rows) == [1, 2]
