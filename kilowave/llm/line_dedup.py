@@ -121,7 +121,8 @@ def remove_repeated_lines(docs: DataFrame, fewest_words: int = FEWEST_WORDS,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, text, removed_lines`` of every document.
 
-    Lines end at ``\\n``; blank lines never break a run nor count.  Copies are
+    Lines end at ``\\n``; blank lines never break a run nor count.  Only whole
+    equal lines count, not a passage's parts of its first and last line.  Copies are
     ordered by id, then position.  A text that consists of later copies only
     becomes empty; null and empty texts stay as they are.  Ids must be unique;
     rows without one are left out.  An empty table gives an empty result.
