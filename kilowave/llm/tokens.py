@@ -1,19 +1,21 @@
 """Token counts of whole texts under a public tokenizer file.
 
-Texts are cut at boundaries where the tokenizer itself always splits, the
-distinct chunks are encoded in batches of similar size in bytes, and each text
-adds up the lengths of its chunks.  Only lengths leave the Arrow function.
+Long texts are cut at boundaries where the tokenizer itself always splits, the
+parts are encoded in batches of similar size in bytes, and each text adds up the
+lengths of its parts.  Only lengths leave the Arrow function.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -43,17 +45,68 @@ def by_bytes(texts: Iterable[str], limit: int = BATCH_BYTES) -> Iterator[list[st
         yield group
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers what frequent chunks give.
+def long_parts(text: str, limit: int = BATCH_BYTES) -> Iterator[str]:
+    """Cut a text longer than ``limit`` before the next space that is safe."""
+    at = 0
+    while len(text) - at > limit and (cut := SAFE_CUT.search(text, at + limit)):
+        yield text[at:cut.start()]
+        at = cut.start()
+    yield text[at:]
+
+
+#: How byte-level files with a plain set-up split a text before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_characters() -> dict[str, int]:
+    """The character that byte-level files write for each byte: itself if it is
+    visible in Latin-1, else one of the characters from U+0100 on."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
+
+
+def byte_level_encoding(path: str) -> tiktoken.Encoding | None:
+    """A byte-level ``.json`` file for the rank-based library, which gives the
+    same ids several times faster; None if the file asks for more than that."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, split = content["model"], content["pre_tokenizer"] or {}
+    vocab, added = model.get("vocab"), content["added_tokens"]
+    merges = [m if isinstance(m, str) else " ".join(m) for m in model.get("merges") or ()]
+    plain = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+             and not content["normalizer"] and not model["dropout"] and not model["continuing_subword_prefix"]
+             and not model["end_of_word_suffix"] and not model.get("ignore_merges")
+             and not any(a["single_word"] or a["lstrip"] or a["rstrip"] for a in added))
+    if not plain:
+        return None
+    special = {a["content"]: a["id"] for a in added}
+    made = [vocab[m.replace(" ", "")] for m in merges]
+    if made != sorted(set(made)) or len(made) + 256 != len(vocab.keys() - special.keys()):
+        return None
+    characters = byte_characters()
+    ranks = {bytes(characters[c] for c in token): rank for token, rank in vocab.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
 
-    ``measure`` turns the ids of a chunk into the value kept for it: ``len``
-    for counts, or bytes for the ids themselves.  A tokenizer that does not
-    split at the safe boundaries (found by a probe when it is loaded) gets
-    whole texts instead.
+class ChunkEncoder:
+    """Encodes texts part by part.
+
+    ``measure`` turns the ids of a part into the value kept for it: ``len``
+    for counts, or bytes for the ids themselves.  Byte-level files encode whole
+    texts, only very long ones in parts.  For other files, texts are cut into
+    small chunks, and what frequent chunks give is remembered.  A tokenizer that
+    does not split at the safe boundaries (found by a probe when it is loaded)
+    gets whole texts instead.  With ``plain``, the strings of special tokens
+    are ordinary text.
     """
 
-    def __init__(self, path: str, measure: Callable[[list[int]], object]) -> None:
+    def __init__(self, path: str, measure: Callable[[Sequence[int]], object], plain: bool = False) -> None:
         self.measure = measure
+        self.ranks = None if path.endswith(".model") else byte_level_encoding(path)
+        if self.ranks is not None:
+            self.special = set() if plain else "all"
+            return
         if path.endswith(".model"):
             import sentencepiece
 
@@ -67,6 +120,7 @@ class ChunkEncoder:
             tokenizer = Tokenizer.from_file(path)
             tokenizer.no_truncation()
             tokenizer.no_padding()
+            tokenizer.encode_special_tokens = plain
             self.encode = lambda texts: [
                 e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self.joint = " "
@@ -90,7 +144,12 @@ class ChunkEncoder:
         return once
 
     def values(self, texts: list[str]) -> Iterator[list[object]]:
-        """For each text, the measured values of its chunks in order."""
+        """For each text, the measured values of its parts in order."""
+        if self.ranks is not None:
+            for text in texts:
+                yield [self.measure(self.ranks.encode_to_numpy(part, allowed_special=self.special, disallowed_special=()))
+                       for part in long_parts(text)]
+            return
         for group in by_bytes(texts, 4 * BATCH_BYTES):
             cut = [SAFE_CUT.split(t) if self.cuts else [t] for t in group]
             long_heads = self._learn(self.heads, "", (c[0] for c in cut))
