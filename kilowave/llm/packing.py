@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -28,15 +29,14 @@ from kilowave.llm.tokens import ChunkEncoder, byte_bpe_path
 END_OF_DOCUMENT = 0
 ROUNDS = 200
 COMMON_LENGTHS = 64
-RANKED_AT_ONCE = 20_000
-PIECE_SCHEMA = "doc_id bigint, start bigint, length int, ids binary, doc_tokens bigint"
+PIECE_SCHEMA = "doc_id bigint, start bigint, length int, ids binary, doc_tokens bigint, task int, nth bigint"
 PACKED_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, "
                  "doc_tokens bigint, sequence_id bigint, offset bigint")
 
 
 @lru_cache(maxsize=2)
 def id_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(path, lambda ids: np.array(ids, dtype="<u4").tobytes())
+    return ChunkEncoder(path, lambda ids: np.asarray(ids, dtype="<u4").tobytes())
 
 
 def binary_parts(length: int) -> list[int]:
@@ -53,16 +53,21 @@ def cut_document(doc_id: int, ids: bytes, window: int) -> Iterator[tuple]:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int) -> DataFrame:
-    """Tokenise whole texts and cut them."""
+    """Tokenise whole texts and cut them; ``nth`` numbers the pieces of one
+    ``length`` and ``task`` from 0."""
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = id_encoder(tokenizer_path)
+        task, seen = TaskContext.get().partitionId(), np.zeros(window + 1, dtype=np.int64)
         for batch in batches:
             rows = [row for doc_id, values in zip(batch["doc_id"].tolist(),
                                                   encoder.values(batch["text"].tolist()))
                     for row in cut_document(doc_id, b"".join([*values, end]), window)]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
+            pieces = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens"])
+            length = pieces["length"].to_numpy(dtype=np.int64)
+            yield pieces.assign(task=task, nth=seen[length] + pieces.groupby("length").cumcount())
+            seen += np.bincount(length, minlength=window + 1)
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(
         cut, PIECE_SCHEMA)
@@ -167,23 +172,17 @@ def plan_tails(counts: np.ndarray, window: int, most_padding: int) -> Plan:
     return Plan(np.array(sorted(places), dtype=np.int64).reshape(-1, 5), counts - cut, sequences)
 
 
-def ranked(pieces: DataFrame, rows: int) -> DataFrame:
+def ranked(pieces: DataFrame) -> DataFrame:
     """Add ``rank``: 0, 1, 2, ... among pieces of equal length.
 
-    One length may hold most pieces, so each length is numbered in shares of a
-    bounded size, and the shares' counts are then added up.
+    Pieces are numbered within the task that cut them, so only the tasks' counts
+    have to be added up; the ids stay where they are while that table is small.
     """
-    shares = max(128, rows // RANKED_AT_ONCE)
-    dealt = pieces.withColumn("share", F.pmod(F.xxhash64("doc_id", "start"), F.lit(shares)))
-    before = Window.partitionBy("length").orderBy("share").rowsBetween(
-        Window.unboundedPreceding, -1)
-    sums = (dealt.groupBy("length", "share").count()
-            .withColumn("before", F.coalesce(F.sum("count").over(before), F.lit(0)))
-            .drop("count"))
-    own = Window.partitionBy("length", "share").orderBy("doc_id", "start")
-    return (dealt.withColumn("own", F.row_number().over(own)).join(sums, ["length", "share"])
-            .withColumn("rank", F.col("before") + F.col("own") - 1)
-            .drop("share", "own", "before"))
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = pieces.groupBy("length", "task").count().select(
+        "length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    return (pieces.join(stored(before, "counts"), ["length", "task"])
+            .withColumn("rank", F.col("before") + F.col("nth")).drop("task", "nth", "before"))
 
 
 def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, most_padding: int = 16,
@@ -244,7 +243,7 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 1024, most_padding:
                     sequence_id=full + plan.sequences + at // window, offset=at % window)[names]
                 taken[own] += size
 
-    return ranked(pieces, int(counts.sum())).mapInPandas(put, PACKED_SCHEMA)
+    return ranked(pieces).mapInPandas(put, PACKED_SCHEMA)
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
