@@ -32,10 +32,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     model = language.train(docs)
     if not model.weights.any():
         return docs.where(r"text RLIKE '\\p{L}'")
-    found = language.identify(F.col("doc.text"), model)
-    return (nested(docs).withColumn("found", found)
-            .where((F.col("found.lang_pred") != language.UNDETERMINED)
-                   & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*"))
+    # Only texts go through Python, and only checksums of rejected ones come back.
+    judged = docs.where("text IS NOT NULL").select(F.md5("text").alias("checksum"),
+                                                   language.identify(F.col("text"), model).alias("found"))
+    rejected = stored(judged.where((F.col("found.lang_pred") == language.UNDETERMINED)
+                                   | (F.col("found.score") < LEAST_LANGUAGE_SCORE))
+                      .select("checksum").distinct(), "rejected")
+    near, far = near_marks(nested(docs.where("text IS NOT NULL")), rejected, "checksum", F.md5("doc.text"))
+    near = near.join(rejected, F.md5("doc.text") == F.col("checksum"), "left_anti")
+    return near.unionByName(far).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
