@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kilowave import contract as C
-from kilowave.operators.quality import json_kind
+from kilowave.operators.quality import raw_fields
 
-_VARIANT_SCHEMA = T.StructType([T.StructField(n, T.VariantType(), True)
-                                for n in C.READING_COLUMNS])
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})?$"
 _INTEGER_FIELDS = ("interval_minutes", "outage_minutes")
@@ -83,12 +81,8 @@ def validate_contract(bronze: DataFrame) -> DataFrame:
     and values are then projected once, so the checks reuse them instead of
     re-deriving them per rule.
     """
-    body = F.col("raw_value")
-    parsed = bronze.select(
-        "stream_partition", "stream_offset",
-        F.coalesce(json_kind(body) == "object", F.lit(False)).alias("_object"),
-        F.from_json(body, _VARIANT_SCHEMA, {"mode": "PERMISSIVE"}).alias("_v"))
-    facts = parsed.select("stream_partition", "stream_offset", "_object",
+    parsed = bronze.select("stream_partition", "stream_offset", raw_fields(F.col("raw_value")).alias("_v"))
+    facts = parsed.select("stream_partition", "stream_offset", F.col("_v").isNotNull().alias("_object"),
                           *[c for n in C.READING_COLUMNS
                             for c in _field_columns(n, F.col(f"_v.{n}"))])
     names = [F.when(_field_violation(n, t), F.lit(n)) for n, t in C.READING_FIELDS]

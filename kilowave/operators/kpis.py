@@ -10,8 +10,10 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kilowave.functions.numeric import decimal_text, exact_avg, exact_sum, round_half_up
+from kilowave.operators.quality import raw_fields, typed_field
 
 TS_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
@@ -216,7 +218,7 @@ def dashboard_metrics(bronze: DataFrame, silver: DataFrame, intervals: DataFrame
     )
 
 
-CATEGORY_SCHEMA = "service_point_type string, customer_segment string"
+CATEGORIES = ("service_point_type", "customer_segment")
 
 
 def bronze_categories(bronze: DataFrame) -> DataFrame:
@@ -224,12 +226,8 @@ def bronze_categories(bronze: DataFrame) -> DataFrame:
 
     Only the two needed fields are parsed from each raw body.
     """
-    from kilowave.operators.quality import looks_like_object, JSON_OPTIONS
-    body = F.col("raw_value")
-    parsed = F.from_json(F.when(looks_like_object(body), body), CATEGORY_SCHEMA, JSON_OPTIONS)
-    return (bronze.select(parsed["service_point_type"].alias("service_point_type"),
-                          parsed["customer_segment"].alias("customer_segment"),
-                          "stream_key")
+    raw = bronze.select("stream_key", raw_fields(F.col("raw_value"), CATEGORIES).alias("_raw"))
+    return (raw.select("stream_key", *[typed_field(F.col(f"_raw.{c}"), T.StringType()).alias(c) for c in CATEGORIES])
             .groupBy("service_point_type", "customer_segment")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count_distinct("stream_key").alias("active_meters"))

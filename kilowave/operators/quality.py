@@ -6,15 +6,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from kilowave import contract as C
 from kilowave.functions.time import utc_date
 
-JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE"}
-
 LATE_ARRIVAL = "LATE_ARRIVAL"
-TEXT_FIELDS = [name for name, kind in C.READING_FIELDS if kind.typeName() in ("string", "timestamp")]
+JSON_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+MARK_FIELD = C.READING_COLUMNS[0]
 
 
 def is_blank(body: Column) -> Column:
@@ -22,60 +22,60 @@ def is_blank(body: Column) -> Column:
     return body.isNull() | body.rlike(r"^\s*$")
 
 
-def looks_like_object(body: Column) -> Column:
-    """Cheap guard: the text opens and closes as one JSON object."""
-    return body.rlike(r"^\s*\{") & body.rlike(r"\}\s*$")
-
-
-def parse_alone(body: Column, kind: str) -> Column:
-    """The JSON value of a body that holds exactly one, else NULL.
+def marked_items(body: Column, kind: str) -> tuple[Column, Column]:
+    """The list items that a body gives, read as ``kind`` (``string`` or a struct
+    with the contract's first field), and whether it is exactly one JSON value.
 
     Spark's JSON reader ignores text after a complete value.  The body is
-    therefore read as the only item of a list with a mark behind it: a body
-    with a bracket or a value too many leaves no mark, or more than one item.
+    therefore read as the first of two list items, and the second one is a mark
+    made from the whole body: a body that ends the list itself, or adds items to
+    it, cannot hold its own mark.
     """
-    wrapped = F.concat(F.lit('{"items":['), body, F.lit('\n],"after":true}'))
-    read = F.from_json(wrapped, f"items array<{kind}>, after boolean", JSON_OPTIONS)
-    return F.when(read["after"] & (F.size(read["items"]) == 1), read["items"][0])
-
-
-def parse_payload(body: Column, schema=C.READING_SCHEMA) -> Column:
-    """The reading struct of a JSON body, permissively.
-
-    Fields are read by exact name; unknown ones are ignored; a field that is
-    absent, null or of the wrong JSON type is NULL; ISO-8601 offsets are
-    applied and zone-less text is UTC; NaN stays NaN.  A body that is not one
-    complete JSON object gives a struct of NULLs.
-    """
-    parsed = parse_alone(F.when(looks_like_object(body), body), schema.simpleString())
-    nulls = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return F.coalesce(parsed, nulls)
-
-
-def untyped_payload(body: Column) -> Column:
-    """The body as a variant if a text or time field seems to hold anything but
-    text, else NULL: Spark's JSON reader turns such values into text."""
-    suspect = F.when(body.rlike(rf'"({"|".join(TEXT_FIELDS)})"\s*:\s*[^"\sn]'), body)
-    return F.try_parse_json(F.regexp_replace(suspect, r":\s*-?(NaN|Infinity)", ":null"))
+    own = F.xxhash64(body).cast("string")
+    before, after = ('\n,"', '"]') if kind == "string" else ('\n,{"%s":"' % MARK_FIELD, '"}]')
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(before), own, F.lit(after)), f"array<{kind}>", JSON_OPTIONS)
+    second = F.try_element_at(items, F.lit(2))
+    mark = second if kind == "string" else second[MARK_FIELD].cast("string")
+    return items, F.coalesce((F.size(items) == 2) & (mark == own), F.lit(False))
+
+
+def raw_fields(body: Column, names: Iterable[str] = C.READING_COLUMNS) -> Column:
+    """The named fields of a body that is one JSON object, each as the JSON value
+    it holds, else NULL.  Of a repeated name the last value counts."""
+    fields = ",".join(f"{name}:variant" for name in dict.fromkeys([MARK_FIELD, *names]))
+    items, alone = marked_items(body, f"struct<{fields}>")
+    return F.when(alone, items[0])
+
+
+def typed_field(value: Column, kind: T.DataType) -> Column:
+    """A JSON value as ``kind``; NULL if it is of another JSON type."""
+    found = F.schema_of_variant(value)
+    if isinstance(kind, T.StringType):
+        return F.when(found == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, T.TimestampType):
+        return F.when(found == "STRING", F.try_variant_get(value, "$", "string").try_cast("timestamp"))
+    if isinstance(kind, T.DoubleType):
+        # Lists and objects give no number anyway.
+        return F.when(~found.isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "double"))
+    name = {"int": "BIGINT", "boolean": "BOOLEAN"}.get(kind.simpleString())
+    is_kind = found == name if name else found.isin("ARRAY<STRING>", "ARRAY<VOID>")
+    return F.when(is_kind, F.try_variant_get(value, "$", kind.simpleString()))
 
 
 def parse_readings(bronze: DataFrame, keep: Iterable[str] = C.BRONZE_COLUMNS) -> DataFrame:
     """Bronze rows with the 31 reading fields parsed from ``raw_value``.
 
-    ``keep`` names the Bronze columns carried along for lineage.
+    ``keep`` names the Bronze columns carried along for lineage.  Fields are read
+    by exact name; unknown ones are ignored; a field that is absent, null or of
+    the wrong JSON type is NULL; ISO-8601 offsets are applied and zone-less text is
+    UTC; NaN stays NaN.  A body that is not one complete JSON object gives NULLs.
     """
     keep = [c for c in keep if c in bronze.columns]
-
-    def field(name: str) -> Column:
-        value = F.col(f"_r.{name}")
-        if name not in TEXT_FIELDS:
-            return value.alias(name)
-        kind = F.schema_of_variant(F.variant_get("_untyped", f"$.{name}", "variant"))
-        return F.when(F.coalesce(kind == "STRING", F.lit(True)), value).alias(name)
-
-    body = F.col("raw_value")
-    return (bronze.select(*keep, parse_payload(body).alias("_r"), untyped_payload(body).alias("_untyped"))
-            .select(*keep, *[field(c) for c in C.READING_COLUMNS]))
+    fields = F.struct(*[typed_field(F.col(f"_raw.{name}"), kind).alias(name) for name, kind in C.READING_FIELDS])
+    # A generator's columns are computed once; Spark would move later filters
+    # into a plain projection and parse the body again for each of them.
+    return (bronze.select(*keep, raw_fields(F.col("raw_value")).alias("_raw"))
+            .select(*keep, fields.alias("_fields")).select(*keep, F.inline(F.array("_fields"))))
 
 
 def rule_checks() -> list[tuple[str, Column]]:
@@ -228,18 +228,12 @@ def bronze_reconciliation(checked: DataFrame) -> DataFrame:
 def json_kind(body: Column) -> Column:
     """Type of a body that is exactly one JSON value, else NULL.
 
-    Surrounding white space is allowed, NaN and Infinity count as numbers, and
-    any trailing text makes the parse fail.
+    Surrounding white space is allowed, and NaN and Infinity count as numbers.
     """
-    value = parse_alone(F.when(~is_blank(body), body), "variant")
-    top = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(None).cast("string"))
-            .when(top.startswith("OBJECT"), F.lit("object"))
-            .when(top.startswith("ARRAY"), F.lit("array"))
-            .when(top == "STRING", F.lit("string"))
-            .when(top == "BOOLEAN", F.lit("boolean"))
-            .when(top == "VOID", F.lit("null"))
-            .otherwise(F.lit("number")))
+    first = F.substring(F.regexp_replace(body, r"^\s+", ""), 1, 1)
+    kind = (F.when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
+            .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
+    return F.when(~is_blank(body) & marked_items(body, "string")[1], kind)
 
 
 def decode_payload(bronze: DataFrame) -> DataFrame:

@@ -80,12 +80,24 @@ def ingest_until_drained(lake: Lakehouse, messages: DataFrame, group: str,
 
 # ---- refine ----------------------------------------------------------------
 
-def touched_dates(lake: Lakehouse, candidates: DataFrame) -> list:
-    """Dates of the candidates and of the stored readings of the same events.
-    Reads two columns of Silver."""
-    stored = lake.table("silver", "interval_reading").select("event_id", "reading_date")
-    dates = stored.join(candidates.select("event_id"), "event_id", "left_semi").select("reading_date")
-    return [r[0] for r in dates.union(candidates.select("reading_date")).distinct().collect()]
+#: What a merge changes, as (kind, new column, column of the replaced row).
+TOUCHED = (("date", "reading_date", "_old_date"), ("device", "device_id", "_old_device"),
+           ("service_point", "service_point_id", "_old_service_point"))
+
+
+def note_pending(lake: Lakehouse, changed: DataFrame) -> None:
+    """Write down the dates and keys that a merge is about to change.
+
+    They stay until Gold is refreshed.  After a stop in between, Silver no longer
+    tells which date or device a corrected reading belonged to before."""
+    touched = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(c).cast("string").alias("value"))
+                        for kind, *columns in TOUCHED for c in columns])
+    pending = changed.select(F.explode(touched).alias("t")).select("t.*").where("value IS NOT NULL").distinct()
+    lake.append("silver", "pending_refresh", pending)
+
+
+def pending(lake: Lakehouse, kind: str) -> DataFrame:
+    return lake.table("silver", "pending_refresh").where(F.col("kind") == kind).select("value").distinct()
 
 
 def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
@@ -97,7 +109,7 @@ def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
     as new: what depends on it may still be missing.  Only the dates that the
     candidates touch are read and rewritten.
     """
-    dates = touched_dates(lake, candidates)
+    dates = lake.partitions_of("silver", "interval_reading", candidates, ["event_id"])
     stored = lake.table("silver", "interval_reading").select(*C.SILVER_COLUMNS)
     touched = stored.where(F.col("reading_date").isin(dates))
     touched = touched.join(candidates.select("event_id"), "event_id", "left_semi")
@@ -108,23 +120,20 @@ def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
                          F.col("device_id").alias("_old_device"),
                          F.col("service_point_id").alias("_old_service_point"))
     changed = winners.join(old, "event_id", "left").checkpoint()
-    lake.upsert("silver", "interval_reading", changed.drop("_old_date", "_old_device",
-                                                            "_old_service_point"), ["event_id"], dates)
+    note_pending(lake, changed)
+    lake.upsert("silver", "interval_reading", changed.drop(*[old for *_, old in TOUCHED]), ["event_id"], dates)
     return changed
 
 
-def refresh_dimensions(lake: Lakehouse, changed: DataFrame | None) -> None:
-    """Recompute device and service-point rows for the keys a merge touched."""
+def refresh_dimensions(lake: Lakehouse, full: bool) -> None:
+    """Recompute device and service-point rows, all or those pending."""
     silver = lake.table("silver", "interval_reading")
-    for table, key, old, build in (
-            ("device", "device_id", "_old_device", D.device_dimension),
-            ("service_point", "service_point_id", "_old_service_point",
-             D.service_point_dimension)):
-        if changed is None:
+    for table, key, build in (("device", "device_id", D.device_dimension),
+                              ("service_point", "service_point_id", D.service_point_dimension)):
+        if full:
             lake.overwrite("silver", table, build(silver))
             continue
-        keys = changed.select(F.col(key)).union(changed.select(F.col(old))) \
-                      .where(F.col(key).isNotNull()).distinct()
+        keys = pending(lake, table).withColumnRenamed("value", key)
         # A correction can take a device's only reading away, and its row too.
         lake.replace("silver", table, build(silver.join(keys, key, "left_semi")), keys)
 
@@ -148,6 +157,27 @@ def refresh_gold(lake: Lakehouse, dates: list | None) -> None:
     lake.overwrite_partitions("gold", "service_point_daily_usage", daily, dates)
 
 
+def finish_refresh(lake: Lakehouse, changed: DataFrame, full: bool = False) -> list:
+    """Bring device events, dimensions and Gold up to date with a merge, and with
+    what an earlier run left pending.  Returns the dates."""
+    lake.insert_if_absent("silver", "device_event", D.device_events(changed),
+                          ["event_id", "device_event_type"])
+    dates = [r[0] for r in pending(lake, "date").select(F.col("value").cast("date")).collect()]
+    refresh_dimensions(lake, full)
+    refresh_gold(lake, None if full else dates)
+    lake.overwrite("silver", "pending_refresh", lake.spark.createDataFrame([], "kind string, value string"))
+    return dates
+
+
+def readmit_replayed(lake: Lakehouse, checked: DataFrame) -> DataFrame:
+    """Clear the late reason of messages that a replay has let into Silver."""
+    is_late = F.col("validation_reason") == Q.LATE_ARRIVAL
+    replayed = lake.table("bronze", "replayed_message").distinct().withColumn("_replayed", F.lit(True))
+    late = checked.where(is_late).join(replayed, list(QUARANTINE_KEYS), "left")
+    reason = F.when(F.col("_replayed"), "").otherwise(F.col("validation_reason"))
+    return checked.where(~is_late).unionByName(late.withColumn("validation_reason", reason).drop("_replayed"))
+
+
 def refine(lake: Lakehouse, bronze_rows: DataFrame | None = None,
            late_after_hours: int | None = None, full: bool = True) -> list:
     """One refresh from Bronze rows into quarantine, Silver, dimensions,
@@ -157,19 +187,12 @@ def refine(lake: Lakehouse, bronze_rows: DataFrame | None = None,
     bronze_rows = lake.table("bronze", "meter_reading") if bronze_rows is None else bronze_rows
     checked = Q.check_bronze(bronze_rows, late_after_hours).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lake.insert_if_absent("bronze", "meter_reading_quarantine",
-                              Q.quarantine_rows(checked), QUARANTINE_KEYS)
-        changed = merge_silver(lake, Q.silver_readings(checked))
+        rows = checked if late_after_hours is None else readmit_replayed(lake, checked)
+        lake.insert_if_absent("bronze", "meter_reading_quarantine", Q.quarantine_rows(rows), QUARANTINE_KEYS)
+        changed = merge_silver(lake, Q.silver_readings(rows))
     finally:
         checked.unpersist()
-    lake.insert_if_absent("silver", "device_event", D.device_events(changed),
-                          ["event_id", "device_event_type"])
-    dates = [r[0] for r in changed.select("reading_date").union(
-        changed.select("_old_date")).where(F.col("reading_date").isNotNull())
-        .distinct().collect()]
-    refresh_dimensions(lake, None if full else changed)
-    refresh_gold(lake, None if full else dates)
-    return dates
+    return finish_refresh(lake, changed, full)
 
 
 #: Keys of the tables that a refresh rewrites in part.
@@ -216,7 +239,7 @@ def refresh_stored(lake: Lakehouse, messages: DataFrame) -> DataFrame:
     copied before the refresh and compared with the result.
     """
     rows = L.land_bronze(messages).checkpoint()
-    dates = touched_dates(lake, Q.silver_readings(Q.check_bronze(rows)))
+    dates = lake.partitions_of("silver", "interval_reading", Q.silver_readings(Q.check_bronze(rows)), ["event_id"])
 
     def scope(name: tuple[str, str]) -> DataFrame:
         table = lake.table(*name)
@@ -339,7 +362,8 @@ def replay_quarantine(spark: SparkSession, source_dir: str,
 def replay(lake: Lakehouse, reasons: Iterable[str]) -> int:
     """Revalidate quarantined rows whose reason is exactly one of
     ``reasons`` with the nine rules only; merge those that pass into Silver
-    and remove them from quarantine.  Returns the number replayed."""
+    and remove them from quarantine.  Later refreshes do not count them as late
+    again.  Returns the number replayed."""
     reasons = list(reasons)
     quarantine = lake.table("bronze", "meter_reading_quarantine")
     chosen = quarantine.where(F.col("validation_reason").isin(reasons)).select(*QUARANTINE_KEYS)
@@ -349,14 +373,10 @@ def replay(lake: Lakehouse, reasons: Iterable[str]) -> int:
     n = passing.count()
     if n == 0:
         return 0
-    changed = merge_silver(lake, Q.silver_readings(passing))
-    lake.insert_if_absent("silver", "device_event", D.device_events(changed),
-                          ["event_id", "device_event_type"])
     replayed = passing.select(*QUARANTINE_KEYS)
+    lake.append("bronze", "replayed_message", replayed)
+    changed = merge_silver(lake, Q.silver_readings(passing))
+    finish_refresh(lake, changed)
     remaining = quarantine.join(replayed, list(QUARANTINE_KEYS), "left_anti").checkpoint()
     lake.overwrite("bronze", "meter_reading_quarantine", remaining)
-    dates = [r[0] for r in changed.select("reading_date").union(changed.select("_old_date"))
-             .where(F.col("reading_date").isNotNull()).distinct().collect()]
-    refresh_dimensions(lake, changed)
-    refresh_gold(lake, dates)
     return n

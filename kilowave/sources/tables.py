@@ -13,6 +13,10 @@ rewritten with dynamic partition overwrite:
 
 Merged rows are checkpointed before the rewrite, because a table cannot be
 overwritten while the plan that reads it is still running.
+
+An event's date can change, so an upsert into Silver must find where the event is
+stored.  A lookup table from event to date, split by a hash of the event, answers
+that; a merge reads the parts that its events fall into and the dates found there.
 """
 
 from __future__ import annotations
@@ -82,12 +86,39 @@ LAYER_TABLES: dict[tuple[str, str], tuple[list[tuple[str, str]], str | None]] =
 }
 LAYERS = ("bronze", "silver", "gold", "ml")
 
+# Tables that the lakehouse keeps for its own work: where events are stored, what a
+# refresh still has to recompute, and messages that replays have let into Silver.
+WORK_TABLES: dict[tuple[str, str], tuple[list[tuple[str, str]], str | None]] = {
+    ("silver", "event_location"): ([("event_id", _S), ("reading_date", _DT), ("part", "int")], "part"),
+    ("silver", "pending_refresh"): ([("kind", _S), ("value", _S)], None),
+    ("bronze", "replayed_message"): ([("stream_partition", _S), ("stream_offset", _L)], None),
+}
+# Tables of the windowed-usage stream, created when it first runs.
+WINDOW_TABLES: dict[tuple[str, str], tuple[list[tuple[str, str]], str | None]] = {
+    ("silver", "first_delivery"): ([
+        ("event_id", _S), ("meter_id", _S), ("interval_start_utc", _TS), ("consumption_kwh", _D), ("demand_kw", _D),
+        ("ingested_at", _TS), ("stream_offset", _L), ("stream_partition", _S), ("reading_date", _DT)], "reading_date"),
+    ("silver", "first_delivery_location"): ([("event_id", _S), ("reading_date", _DT), ("part", "int")], "part"),
+    ("gold", "window_usage"): ([
+        ("window_start", _TS), ("window_end", _TS), ("meter_id", _S), ("consumption_kwh", _D), ("demand_kw", _D),
+        ("reading_count", _L), ("reading_date", _DT)], "reading_date"),
+}
+TABLES = LAYER_TABLES | WORK_TABLES | WINDOW_TABLES
+#: Partitioned tables with a lookup: their key, and the lookup table.
+LOOKUPS = {("silver", "interval_reading"): ("event_id", ("silver", "event_location")),
+           ("silver", "first_delivery"): ("event_id", ("silver", "first_delivery_location"))}
+
 
 class Lakehouse:
-    """The layer tables of one deployment, under ``prefix`` and ``root``."""
+    """The layer tables of one deployment, under ``prefix`` and ``root``.
 
-    def __init__(self, spark: SparkSession, prefix: str, root: str):
+    ``lookup_parts`` splits the lookup of stored events; it stays the same for the
+    life of the tables.  Choose it so that one part is a few hundred megabytes.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str, root: str, lookup_parts: int = 16):
         self.spark = spark
+        self.lookup_parts = lookup_parts
         self.prefix = prefix
         self.root = root.rstrip("/")
 
@@ -96,17 +127,18 @@ class Lakehouse:
         return f"{self.prefix}_{layer}.{table}"
 
     def columns(self, layer: str, table: str) -> list[str]:
-        return [c for c, _ in LAYER_TABLES[(layer, table)][0]]
+        return [c for c, _ in TABLES[(layer, table)][0]]
 
     def partition_column(self, layer: str, table: str) -> str | None:
-        return LAYER_TABLES[(layer, table)][1]
+        return TABLES[(layer, table)][1]
 
-    def create(self) -> None:
-        """Create the layer databases and the eleven tables if absent."""
+    def create(self, tables: Iterable[tuple[str, str]] = (*LAYER_TABLES, *WORK_TABLES)) -> None:
+        """Create the layer databases and the tables if absent."""
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}_{layer} "
                            f"LOCATION '{self.root}/{layer}'")
-        for (layer, table), (cols, part) in LAYER_TABLES.items():
+        for layer, table in tables:
+            cols, part = TABLES[(layer, table)]
             ddl = ", ".join(f"`{c}` {t}" for c, t in cols)
             partitioned = f" PARTITIONED BY ({part})" if part else ""
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(layer, table)} ({ddl}) "
@@ -123,8 +155,8 @@ class Lakehouse:
         return self.spark.table(name)
 
     def reset(self) -> None:
-        """Drop the eleven tables (their data goes with them)."""
-        for layer, table in LAYER_TABLES:
+        """Drop the tables (their data goes with them)."""
+        for layer, table in TABLES:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
 
     def table(self, layer: str, table: str) -> DataFrame:
@@ -142,9 +174,38 @@ class Lakehouse:
 
     # ---- writes ------------------------------------------------------------
     def _aligned(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        cols, _ = LAYER_TABLES[(layer, table)]
+        cols, _ = TABLES[(layer, table)]
         return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
 
+    # ---- where keys are stored ---------------------------------------------
+    def _part(self, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.lookup_parts)).cast("int").alias("part")
+
+    def _known_locations(self, lookup: tuple[str, str], key: str, rows: DataFrame) -> DataFrame:
+        """The parts of a lookup table that the keys of ``rows`` fall into."""
+        parts = [r[0] for r in rows.select(self._part(key)).distinct().collect()]
+        return self.table(*lookup).where(F.col("part").isin(parts))
+
+    def _remember_locations(self, layer: str, table: str, rows: DataFrame) -> None:
+        """Note where rows are about to be stored.  Older places stay noted: they
+        cost a merge one more partition to read, never a missed row."""
+        key, lookup = LOOKUPS[(layer, table)]
+        columns = [key, self.partition_column(layer, table)]
+        places = rows.select(*columns).distinct()
+        new = places.join(self._known_locations(lookup, key, rows).select(*columns), columns, "left_anti")
+        self.append(*lookup, new.withColumn("part", self._part(key)).repartition("part"))
+
+    def partitions_of(self, layer: str, table: str, rows: DataFrame, keys: Sequence[str]) -> list:
+        """Partition values of ``rows`` and of the stored rows with their keys."""
+        part = self.partition_column(layer, table)
+        if (layer, table) in LOOKUPS:
+            key, lookup = LOOKUPS[(layer, table)]
+            stored, keys = self._known_locations(lookup, key, rows), [key]
+        else:
+            stored = self.table(layer, table)
+        replaced = stored.join(rows.select(*keys).where(_all_present(keys)), list(keys), "left_semi").select(part)
+        return [r[0] for r in rows.select(part).union(replaced).distinct().collect()]
+
     def append(self, layer: str, table: str, df: DataFrame) -> None:
         self._aligned(df, layer, table).write.insertInto(self.name(layer, table))
 
@@ -186,7 +247,7 @@ class Lakehouse:
         part = self.partition_column(layer, table)
         literal = F.lit(value)
         sql_value = self.spark.range(1).select(literal.cast("string")).first()[0]
-        kind = dict(LAYER_TABLES[(layer, table)][0])[part]
+        kind = dict(TABLES[(layer, table)][0])[part]
         prefix = "DATE " if kind == _DT else ""
         self.spark.sql(f"ALTER TABLE {self.name(layer, table)} DROP IF EXISTS "
                        f"PARTITION ({part} = {prefix}'{sql_value}')")
@@ -230,10 +291,11 @@ class Lakehouse:
             self.overwrite(layer, table, merged)
             return []
         if affected is None:
-            replaced_parts = target.join(key_rows, keys, "left_semi").select(part)
-            affected = [r[0] for r in src.select(part).union(replaced_parts).distinct().collect()]
+            affected = self.partitions_of(layer, table, src, keys)
         if not affected:
             return []
+        if (layer, table) in LOOKUPS:
+            self._remember_locations(layer, table, src)
         scope = target.where(F.col(part).isin(affected))
         kept = scope.join(key_rows, keys, "left_anti")
         merged = self._aligned(kept, layer, table).unionByName(

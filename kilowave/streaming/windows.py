@@ -1,93 +1,81 @@
 """15-minute tumbling-window usage per meter as a stream.
 
-Late readings (older than the lateness at ingest) are quarantined by a
-separate query before any watermark applies, so the watermark can never
-drop an on-time reading.  The first delivered copy of an event is kept with
-``dropDuplicatesWithinWatermark``; windows are emitted once the watermark
-passes them.
+The first delivered copy of each event counts, whatever arrives later.  A stream
+delivers copies in any order, within a batch and across batches, so every batch
+merges its earliest copies into a stored table that keeps the earliest of all.
+Windows are then recomputed for the dates that the batch touches.  Late readings
+are quarantined on arrival and no watermark drops rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from kilowave import contract as C
+from kilowave.functions.time import align_interval, forecast_slot
 from kilowave.operators import quality as Q
+from kilowave.plans.refresh import QUARANTINE_KEYS
 from kilowave.sources import log as L
+from kilowave.sources.tables import WINDOW_TABLES, Lakehouse
+from kilowave.streaming.consume import consume
 
-# Extra watermark delay beyond the lateness limit, for clock skew between a
-# reading's interval start and its ingest time.  Late rows are already
-# removed, so a longer delay only holds state longer.
-SKEW_MARGIN = "1 hour"
+FIRST, WINDOWS = ("silver", "first_delivery"), ("gold", "window_usage")
 
 
-def checked_stream(log: DataFrame, lateness_hours: int = C.LATE_AFTER_HOURS) -> DataFrame:
-    """Decoded, parsed and validated stream rows with the late rule applied."""
-    bronze = L.to_bronze(L.decode_messages(log))
-    return Q.check_bronze(bronze, lateness_hours)
+def arrival_order() -> list[Column]:
+    """Earliest delivery first: ingest time, offset, then partition number."""
+    return [F.col("ingested_at"), F.col("stream_offset"), F.col("stream_partition").cast("bigint")]
 
 
-def windowed_usage(checked: DataFrame, lateness_hours: int = C.LATE_AFTER_HOURS) -> DataFrame:
-    """On-time valid readings aggregated per 15-minute window and meter."""
-    delay = f"{lateness_hours} hours {SKEW_MARGIN}"
-    valid = checked.where(F.col("validation_reason") == "")
-    deduped = (valid.withWatermark("interval_start_utc", delay)
-               .dropDuplicatesWithinWatermark(["event_id"]))
-    return (deduped.groupBy(F.window("interval_start_utc", f"{C.INTERVAL_MINUTES} minutes"),
-                            "meter_id")
-            .agg(F.sum("consumption_kwh").alias("consumption_kwh"),
-                 F.max("demand_kw").alias("demand_kw"),
+def first_copies(rows: DataFrame) -> DataFrame:
+    """One row per event: its earliest delivery."""
+    order = Window.partitionBy("event_id").orderBy(*arrival_order())
+    return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
+
+
+def usage_per_window(firsts: DataFrame) -> DataFrame:
+    """Energy, peak demand and readings per 15-minute window and meter."""
+    start = align_interval("interval_start_utc")
+    return (firsts.groupBy("reading_date", start.alias("window_start"), "meter_id")
+            .agg(F.sum("consumption_kwh").alias("consumption_kwh"), F.max("demand_kw").alias("demand_kw"),
                  F.count(F.lit(1)).alias("reading_count"))
-            .select(F.col("window.start").alias("window_start"),
-                    F.col("window.end").alias("window_end"), "meter_id",
-                    "consumption_kwh", "demand_kw", "reading_count"))
+            .withColumn("window_end", forecast_slot("window_start")))
 
 
-def _append_updates(out_dir: str):
-    """foreachBatch sink: append a batch's updated windows with its id."""
+def usage_handler(lake: Lakehouse, lateness_hours: int):
+    """foreachBatch handler: quarantine late rows, merge first copies, refresh the
+    windows of the dates that may have changed.  A batch delivered again leaves
+    the same rows: an event's earlier dates are looked up, not remembered."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(epoch_id).cast("bigint")) \
-             .write.mode("append").parquet(out_dir)
+        checked = Q.check_bronze(L.land_bronze(batch), lateness_hours)
+        late = checked.where(F.col("validation_reason") == Q.LATE_ARRIVAL)
+        lake.insert_if_absent("bronze", "meter_reading_quarantine", Q.quarantine_rows(late), QUARANTINE_KEYS)
+
+        valid = Q.to_silver_columns(checked.where(F.col("validation_reason") == ""))
+        arrived = first_copies(valid.select(*lake.columns(*FIRST))).checkpoint()
+        dates = lake.partitions_of(*FIRST, arrived, ["event_id"])
+        if not dates:
+            return
+        stored = lake.table(*FIRST).where(F.col("reading_date").isin(dates))
+        known = stored.join(arrived.select("event_id"), "event_id", "left_semi").select(*arrived.columns)
+        lake.upsert(*FIRST, first_copies(known.unionByName(arrived)).checkpoint(), ["event_id"], dates)
+        firsts = lake.table(*FIRST).where(F.col("reading_date").isin(dates))
+        lake.overwrite_partitions(*WINDOWS, usage_per_window(firsts).checkpoint(), dates)
     return handle
 
 
-def run_interval_usage(log: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
-                       lateness_hours: int = C.LATE_AFTER_HOURS,
-                       once: bool = True) -> list[StreamingQuery]:
-    """Start the late-quarantine and window queries over one log stream.
-
-    Windows run in update mode: every batch appends the windows it changed,
-    tagged with the batch id, to ``out_dir`` (read them with
-    ``current_windows``), so windows that are still open when the stream is
-    drained are available too.  Late rows are appended to
-    ``quarantine_dir``.  State lives under ``checkpoint``, so a restart
-    resumes where the queries stopped.
-    """
-    checked = checked_stream(log, lateness_hours)
-    late = Q.quarantine_rows(checked.where(F.col("validation_reason") == Q.LATE_ARRIVAL))
-    late_writer = (late.writeStream.format("parquet").outputMode("append")
-                   .option("checkpointLocation", f"{checkpoint}/late")
-                   .option("path", quarantine_dir))
-    window_writer = (windowed_usage(checked, lateness_hours).writeStream.outputMode("update")
-                     .foreachBatch(_append_updates(out_dir))
-                     .option("checkpointLocation", f"{checkpoint}/windows"))
-    if once:
-        late_writer = late_writer.trigger(availableNow=True)
-        window_writer = window_writer.trigger(availableNow=True)
-    queries = [late_writer.start(), window_writer.start()]
-    if once:
-        for q in queries:
-            q.awaitTermination()
-    return queries
-
-
-def current_windows(updates: DataFrame) -> DataFrame:
-    """The newest version of every window from the appended updates."""
-    keys = ["window_start", "meter_id"]
-    newest = F.max_by(F.struct("window_end", "consumption_kwh", "demand_kw", "reading_count"),
-                      F.col("batch_id"))
-    return (updates.groupBy(*keys).agg(newest.alias("w"))
-            .select("window_start", "w.window_end", "meter_id", "w.consumption_kwh",
-                    "w.demand_kw", "w.reading_count"))
+def run_interval_usage(log: DataFrame, lake: Lakehouse, checkpoint: str, lateness_hours: int = C.LATE_AFTER_HOURS,
+                       once: bool = True) -> StreamingQuery:
+    """Keep windowed usage current as the log grows; a restart resumes after the
+    last completed batch."""
+    lake.create(WINDOW_TABLES)
+    return consume(log, usage_handler(lake, lateness_hours), checkpoint, once)
+
+
+def window_usage(lake: Lakehouse) -> DataFrame:
+    """Current usage per window and meter."""
+    return lake.table(*WINDOWS).select("window_start", "window_end", "meter_id", "consumption_kwh", "demand_kw",
+                                       "reading_count")

@@ -4,11 +4,12 @@ import json
 
 import pytest
 
-from kilowave.plans import forecasting
+from kilowave.operators import quality as Q
+from kilowave.plans import forecasting, refresh
 from kilowave.plans.refresh import new_lakehouse
 from kilowave.sources.tables import Lakehouse
 from kilowave.streaming.refine import refine_handler
-from tests.helpers import UTC, b64, normalise, reading
+from tests.helpers import UTC, b64, bronze_rows, normalise, reading
 from tests.test_log import MSG_SCHEMA, T0
 
 TABLES = [("bronze", "meter_reading"), ("bronze", "meter_reading_quarantine"), ("silver", "interval_reading"),
@@ -54,6 +55,54 @@ def test_redelivered_batch_completes_every_layer(spark, batch, expected, monkeyp
     assert contents(lake) == expected
 
 
+def moved(event, day, meter="MTR-1", **more):
+    start = f"2026-03-0{day}T00:00:00+00:00"
+    return reading(event_id=event, meter_id=meter, interval_start_utc=start, interval_end_utc=start.replace("00:00:", "00:15:", 1), **more)
+
+
+def test_correction_to_another_date_survives_a_stop_before_gold(spark, monkeypatch):
+    def messages(first_offset, *bodies):
+        return spark.createDataFrame([("0", first_offset + k, None, b64(json.dumps(b).encode()), T0.astimezone(UTC))
+                                      for k, b in enumerate(bodies)], MSG_SCHEMA)
+
+    first = messages(0, moved("a", 5, device_id="DEV-9"), moved("b", 6))
+    second = messages(10, moved("a", 4))  # another date and device
+    lake, straight = new_lakehouse(spark, "moved"), new_lakehouse(spark, "straight")
+    refine_handler(lake, "g")(first, 0)
+    with monkeypatch.context() as patched:
+        patched.setattr(refresh, "finish_refresh", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refine_handler(lake, "g")(second, 1)
+    refine_handler(lake, "g")(second, 1)
+    refine_handler(straight, "g")(first.union(second), 0)
+    got, want = contents(lake), contents(straight)
+    assert got == want and len(got["silver", "device"]) == 1
+    assert lake.count("silver", "pending_refresh") == 0
+
+
+def test_merge_looks_events_up_instead_of_scanning_silver(spark, monkeypatch):
+    lake = new_lakehouse(spark, "lookup")
+    rows = Q.silver_readings(Q.check_bronze(bronze_rows(spark, [moved("a", 5), moved("b", 6)])))
+    lake.upsert("silver", "interval_reading", rows, ["event_id"])
+    read, table = [], Lakehouse.table
+    monkeypatch.setattr(Lakehouse, "table", lambda self, *name: read.append(name) or table(self, *name))
+    later = Q.silver_readings(Q.check_bronze(bronze_rows(spark, [moved("a", 4)], start_offset=9)))
+    assert {d.day for d in lake.partitions_of("silver", "interval_reading", later, ["event_id"])} == {4, 5}
+    assert read == [("silver", "event_location")]
+
+
+def test_replayed_messages_are_not_late_again(spark):
+    lake = new_lakehouse(spark, "replayed")
+    rows = bronze_rows(spark, [moved("old", 1), moved("new", 6)])
+    lake.insert_if_absent("bronze", "meter_reading", rows, refresh.BRONZE_KEYS)
+    refresh.refine(lake, late_after_hours=48)
+    assert lake.count("bronze", "meter_reading_quarantine") == 1
+    assert refresh.replay(lake, [Q.LATE_ARRIVAL]) == 1 and refresh.replay(lake, [Q.LATE_ARRIVAL]) == 0
+    refresh.refine(lake, late_after_hours=48)
+    assert lake.count("bronze", "meter_reading_quarantine") == 0
+    assert {r["event_id"] for r in lake.table("silver", "interval_reading").collect()} == {"old", "new"}
+
+
 def test_scoring_needs_a_model(spark):
     with pytest.raises(ValueError, match="saved model"):
         forecasting.score_next_interval(spark, "nowhere", None)
