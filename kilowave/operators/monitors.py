@@ -33,22 +33,27 @@ def consumer_lag(messages: DataFrame, commits: DataFrame, threshold: int = 10_00
     """Uncommitted distinct messages per consumer group and log partition.
 
     Pairs are every group seen in the commit log with every partition seen in
-    the log.  The group list is a scalar subquery (one entry per consumer
-    group), and positions are joined to the per-pair committed offsets, a
-    table of one row per group and partition.
+    the log.  Committed offsets cut each log partition into stretches, and the
+    log is counted once per stretch, however many groups read it.  A group's lag
+    is the sum of the stretches behind its offset.
     """
-    positions = distinct_positions(messages.select("log_partition", "log_offset"))
-    groups = commits.agg(F.sort_array(F.collect_set("consumer_group"))).scalar()
-    partitions = positions.select("log_partition").distinct()
-    pairs = partitions.select(F.explode(groups).alias("consumer_group"), "log_partition")
     offsets = latest_offsets(commits).select(
         "consumer_group", "log_partition", F.col("last_offset").alias("committed_offset"))
-    pairs = pairs.join(offsets, ["consumer_group", "log_partition"], "left")
-    lag = (positions.join(pairs, "log_partition")
-           .where(F.col("committed_offset").isNull()
-                  | (F.col("log_offset") > F.col("committed_offset")))
-           .groupBy("consumer_group", "log_partition").agg(F.count(F.lit(1)).alias("lag")))
-    return (pairs.join(lag, ["consumer_group", "log_partition"], "left")
-            .select("consumer_group", "log_partition", "committed_offset",
-                    F.coalesce("lag", F.lit(0)).cast("bigint").alias("lag_messages"))
+    cuts = offsets.groupBy("log_partition").agg(F.sort_array(F.collect_set("committed_offset")).alias("cuts"))
+    no_cuts = F.array().cast("array<bigint>")
+    passed = F.size(F.filter(F.coalesce("cuts", no_cuts), lambda cut: cut < F.col("log_offset")))
+    stretches = (distinct_positions(messages.select("log_partition", "log_offset"))
+                 .join(cuts, "log_partition", "left")
+                 .groupBy("log_partition", passed.alias("passed")).agg(F.count(F.lit(1)).alias("messages"))
+                 .groupBy("log_partition").agg(F.collect_list(F.struct("passed", "messages")).alias("stretches")))
+
+    groups = commits.agg(F.sort_array(F.collect_set("consumer_group"))).scalar()
+    pairs = (stretches.join(cuts, "log_partition", "left")
+             .select("*", F.explode(groups).alias("consumer_group"))
+             .join(offsets, ["consumer_group", "log_partition"], "left"))
+    # A message behind the group's offset has passed its cut; without one all count.
+    own = F.coalesce(F.array_position(F.coalesce("cuts", no_cuts), F.col("committed_offset")), F.lit(0))
+    behind = F.filter("stretches", lambda s: s["passed"] >= own)
+    return (pairs.select("consumer_group", "log_partition", "committed_offset", F.aggregate(
+        behind, F.lit(0).cast("bigint"), lambda total, s: total + s["messages"]).alias("lag_messages"))
             .withColumn("alert", F.col("lag_messages") > threshold))

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kilowave.session import checkpoint_root
+
 
 def with_positions(df: DataFrame, order: Sequence[str], group: str | None = None,
                    name: str = "position") -> DataFrame:
@@ -22,6 +24,7 @@ def with_positions(df: DataFrame, order: Sequence[str], group: str | None = None
     The sorted rows are checkpointed once, because range boundaries are
     sampled per execution: both passes must see the same task layout.
     """
+    checkpoint_root(df.sparkSession)
     keys = ([group] if group else []) + list(order)
     sorted_ = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     local = (sorted_.withColumn("_task", F.spark_partition_id())

@@ -16,14 +16,17 @@ EXACT, PREFIX = "exact", "prefix"
 
 
 def subscription_keys(subscriptions: DataFrame) -> DataFrame:
-    """Subscription rows with their match kind and key."""
+    """One row per subscriber and pattern with its match kind, key and ``periods``.
+
+    Repeated subscribe calls become periods of one row, so an event can never
+    match the same subscription twice."""
     pattern = F.col("pattern")
     is_prefix = pattern.endswith(".*")
     key = F.when(is_prefix, F.expr("substring(pattern, 1, length(pattern) - 1)")).otherwise(pattern)
-    return subscriptions.select(
-        "subscriber", "pattern", "subscribed_at", "unsubscribed_at",
-        F.when(is_prefix, F.lit(PREFIX)).otherwise(F.lit(EXACT)).alias("_kind"),
-        key.alias("_key"))
+    return (subscriptions.groupBy("subscriber", "pattern")
+            .agg(F.collect_set(F.struct("subscribed_at", "unsubscribed_at")).alias("periods"))
+            .select("subscriber", "pattern", "periods",
+                    F.when(is_prefix, F.lit(PREFIX)).otherwise(F.lit(EXACT)).alias("_kind"), key.alias("_key")))
 
 
 def topic_keys(topic: Column) -> Column:
@@ -37,56 +40,45 @@ def topic_keys(topic: Column) -> Column:
     return F.concat(exact, prefixes)
 
 
-def _event_copies(events: DataFrame) -> DataFrame:
-    """One row per distinct event with its number of copies in the table.
-
-    Rows sharing an ``event_uid`` are copies, so routing work is done once
-    per event and the copies are restored at the end.
-    """
-    return (events.groupBy("event_uid")
-            .agg(F.first("topic").alias("topic"), F.first("created_at").alias("created_at"),
-                 F.count(F.lit(1)).alias("_copies")))
-
+def _active(periods: Column, created: Column) -> Column:
+    """Whether one of the periods holds ``created``; an end is exclusive."""
+    return F.exists(periods, lambda p: (p["subscribed_at"] <= created)
+                    & (p["unsubscribed_at"].isNull() | (p["unsubscribed_at"] > created)))
 
-def _active(created: Column) -> Column:
-    return ((F.col("subscribed_at") <= created)
-            & (F.col("unsubscribed_at").isNull() | (F.col("unsubscribed_at") > created)))
 
-
-def _matches(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Distinct (event, subscriber, pattern) pairs with an active subscription."""
-    keyed = (_event_copies(events)
-             .select("event_uid", "topic", "created_at", "_copies",
-                     F.inline(topic_keys(F.col("topic")))))
-    subs = subscription_keys(subscriptions)
-    joined = keyed.join(subs, ["_kind", "_key"]).where(_active(F.col("created_at")))
-    return joined.select("event_uid", "topic", "created_at", "_copies", "subscriber",
-                         "pattern").dropDuplicates(["event_uid", "subscriber", "pattern"])
+def _keyed(events: DataFrame) -> DataFrame:
+    """Each event row once per match key of its topic."""
+    return events.select("event_uid", "topic", "created_at", F.inline(topic_keys(F.col("topic"))))
 
 
 def route_topics(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """One row per event row and matching active subscription.
 
     Repeated subscribe rows of a (subscriber, pattern) count once; each copy
-    of a repeated event row is delivered.
+    of a repeated event row is delivered.  Only the join may move events, and not
+    even that while the subscriptions are few.
     """
-    m = _matches(events, subscriptions)
-    return (m.select("event_uid", "topic", "created_at", "subscriber", "pattern",
-                     F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("col"))
+    return (_keyed(events).join(subscription_keys(subscriptions), ["_kind", "_key"])
+            .where(_active(F.col("periods"), F.col("created_at")))
+            .select("event_uid", "topic", "created_at", "subscriber", "pattern"))
 
 
 def delivery_counts(events: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Recipients per event row, zero included."""
-    per_event = (_matches(events, subscriptions).groupBy("event_uid")
-                 .agg(F.count(F.lit(1)).alias("recipients")))
-    base = _event_copies(events)
-    counted = (base.join(per_event, "event_uid", "left")
-               .select("event_uid", "topic", "created_at", "_copies",
-                       F.coalesce("recipients", F.lit(0)).cast("bigint").alias("recipients")))
-    return (counted.select("event_uid", "topic", "created_at", "recipients",
-                           F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
-            .drop("col"))
+    """Recipients per event row, zero included.
+
+    Subscriptions are first gathered by key, so the join adds no rows and the
+    keys of an event are summed up before anything is shuffled.  Copies of an
+    event are counted together and restored at the end.
+    """
+    listeners = (subscription_keys(subscriptions).groupBy("_kind", "_key")
+                 .agg(F.collect_list("periods").alias("listeners")))
+    active = F.size(F.filter(F.coalesce("listeners", F.array()), lambda p: _active(p, F.col("created_at"))))
+    copies = F.count_if(F.col("_kind") == EXACT)  # every copy has one such key
+    counted = (_keyed(events).join(listeners, ["_kind", "_key"], "left")
+               .groupBy("event_uid", "topic", "created_at")
+               .agg((F.sum(active) / copies).cast("bigint").alias("recipients"), copies.alias("_copies")))
+    return counted.select("event_uid", "topic", "created_at", "recipients",
+                          F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int")))).drop("col")
 
 
 def subscriber_delivery_totals(routed: DataFrame) -> DataFrame:

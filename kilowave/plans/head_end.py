@@ -63,17 +63,16 @@ def publish_head_end_reads(spark: SparkSession, source_dir: str,
                            destination: str | None = None) -> DataFrame:
     """Encode, place, check and write head-end reads to a log destination.
 
-    Returns the written messages as read back from the destination.
+    Returns the messages that the destination now holds, with their offsets.
     """
     placed = PB.assign_log_partitions(PB.encode_messages(reads(spark, source_dir)))
     placed = placed.checkpoint()
     ok = PB.publishable(placed, PB.check_publish_limits(placed))
     destination = destination or f"{run_root(spark, 'log')}/meter_messages"
-    PB.write_log(ok, destination)
+    placed = PB.write_log(ok, destination)
     written = spark.read.parquet(destination).select(
         "log_partition", "log_offset", "msg_key", "msg_value")
-    return (ok.select("read_id", "msg_key", "msg_value", "log_partition",
-                      F.col("position").alias("log_offset"))
+    return (placed.select("read_id", "msg_key", "msg_value", "log_partition", "log_offset")
             .join(written.select("log_partition", "log_offset"), ["log_partition", "log_offset"],
                   "left_semi")
             .select("read_id", "msg_key", "msg_value", "log_partition", "log_offset"))

@@ -7,6 +7,7 @@ cut into publish batches whose size limits are checked, and written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +113,35 @@ def publishable(placed: DataFrame, limits: DataFrame, batch_size: int = BATCH_SI
     return keyed.join(bad, ["log_partition", "batch_no"], "left_anti").drop("batch_no")
 
 
-def write_log(messages: DataFrame, destination: str) -> None:
-    """Append messages to a log stored as Parquet, one folder per partition.
+def next_offsets(messages: DataFrame, destination: str) -> DataFrame:
+    """``log_partition, first_offset``: where a log's partitions go on.
 
-    Rows are sorted by position inside each file so a partition reads back
-    in log order.
+    They are kept beside the log; one that nothing was published to starts at 0."""
+    try:
+        heads = messages.sparkSession.read.parquet(f"{destination}_heads")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return messages.select("log_partition", F.lit(0).cast("bigint").alias("first_offset")).distinct()
+    known = heads.groupBy("log_partition").agg(F.max("next_offset").alias("first_offset"))
+    return (messages.select("log_partition").distinct().join(known, "log_partition", "left")
+            .select("log_partition", F.coalesce("first_offset", F.lit(0)).alias("first_offset")))
+
+
+def write_log(messages: DataFrame, destination: str) -> DataFrame:
+    """Append messages behind those that a log holds; returns them with their
+    ``log_offset``.
+
+    The log is stored as Parquet, one folder per partition.  Ranges of positions
+    are written side by side, so a busy partition takes many tasks, and each file
+    is in log order.  The new heads are stored first: a stop before the log is
+    written leaves a gap in the offsets and never two messages at one.
     """
-    (messages.select("log_partition", F.col("position").alias("log_offset"), "msg_key",
-                     "msg_value", F.current_timestamp().alias("published_at"))
-     .repartition("log_partition").sortWithinPartitions("log_partition", "log_offset")
+    first = next_offsets(messages, destination).checkpoint()
+    placed = messages.join(first, "log_partition").withColumn("log_offset", F.col("first_offset") + F.col("position"))
+    (placed.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next_offset"))
+     .write.mode("append").parquet(f"{destination}_heads"))
+    (placed.select("log_partition", "log_offset", "msg_key", "msg_value", F.current_timestamp().alias("published_at"))
+     .repartitionByRange("log_partition", "log_offset").sortWithinPartitions("log_partition", "log_offset")
      .write.mode("append").partitionBy("log_partition").parquet(destination))
+    return placed.drop("first_offset")

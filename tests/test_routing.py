@@ -46,3 +46,13 @@ def test_two_patterns_two_rows(spark):
     events = [("a", "alert.outage", T1)]
     subs = [("s", "alert.*", T0, None), ("s", "alert.outage", T0, None)]
     assert len(routed(spark, events, subs)) == 2
+
+
+def test_overlapping_subscriptions_need_no_deduplication(spark):
+    events = [("a", "alert.outage.x", T1), ("a", "alert.outage.x", T1), ("b", "none", T1)]
+    subs = [("s", "alert.*", T0, None), ("s", "alert.*", T0, T1 + dt.timedelta(days=1)), ("s", "alert.outage.*", T0, None)]
+    assert routed(spark, events, subs) == [("a", "s", "alert.*")] * 2 + [("a", "s", "alert.outage.*")] * 2
+    frames = spark.createDataFrame(events, EV), spark.createDataFrame(subs, SUB)
+    assert sorted(r["recipients"] for r in RT.delivery_counts(*frames).collect()) == [0, 2, 2]
+    plan = RT.route_topics(*frames)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1  # of the subscriptions
