@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kilowave import contract as C
+from kilowave.operators import customers as CU
 from kilowave.operators import dimensions as D
 from kilowave.operators import kpis as K
 from kilowave.operators import meters as MT
 from kilowave.operators import network as N
 from kilowave.operators import quality as Q
 from kilowave.operators import rollups as R
+from kilowave.operators import trace as TR
 from kilowave.operators.contract_check import validate_contract as _validate_contract
 from kilowave.session import use_utc
 from kilowave.sources import log as L
@@ -169,6 +171,26 @@ def feeder_capacity_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
                                       silver(spark, source_dir))
 
 
+def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delay of readings per day and region, against the 15-minute goal."""
+    return CU.data_freshness(checked(spark, source_dir))
+
+
+def customer_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Service points beside their customer segment, to target energy advice."""
+    return CU.customer_benchmark(silver(spark, source_dir))
+
+
+def segment_load_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typical days of customer segments, for tariff design."""
+    return CU.segment_load_profiles(silver(spark, source_dir))
+
+
+def trace_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit route from every message to its reading, totals and forecast."""
+    return TR.trace_messages(checked(spark, source_dir), read_table(spark, source_dir, "meter_forecasts"), "gbt-v10")
+
+
 def energy_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     s = silver(spark, source_dir)
     i = R.interval_usage(s)
