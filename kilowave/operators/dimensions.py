@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEVICE_COLUMNS = ("device_id", "meter_id", "service_point_id", "service_point_type",
-                  "firmware_version", "meter_status", "first_seen_at", "last_seen_at",
-                  "last_event_id", "updated_at")
-SERVICE_POINT_COLUMNS = ("service_point_id", "service_point_type", "latest_meter_id",
-                         "region_code", "feeder_id", "transformer_id", "customer_segment",
-                         "first_seen_at", "last_seen_at", "updated_at")
 DEVICE_EVENT_COLUMNS = ("event_id", "meter_id", "device_id", "service_point_id",
                         "interval_start_utc", "device_event_type", "ingested_at",
                         "reading_date")

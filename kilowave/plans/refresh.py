@@ -272,11 +272,14 @@ def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create the eleven layer tables and list them with their layout."""
+    """Create the eleven layer tables, fill them from the log, and list them with
+    their layout and row counts."""
     lake = new_lakehouse(spark, "layers")
-    rows = [(lake.name(layer, table), part, ", ".join(c for c, _ in cols))
+    lake.insert_if_absent("bronze", "meter_reading", L.land_bronze(_messages(spark, source_dir)), BRONZE_KEYS)
+    refine(lake)
+    rows = [(lake.name(layer, table), part, ", ".join(c for c, _ in cols), lake.count(layer, table))
             for (layer, table), (cols, part) in LAYER_TABLES.items()]
-    return spark.createDataFrame(rows, "table_name string, partitioned_by string, columns string")
+    return spark.createDataFrame(rows, "table_name string, partitioned_by string, columns string, row_count bigint")
 
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
