@@ -40,6 +40,35 @@ def meter_gap_report(silver: DataFrame) -> DataFrame:
                     (present / expected).alias("completeness"), "gaps"))
 
 
+def fill_missing_intervals(silver: DataFrame) -> DataFrame:
+    """Every 15-minute slot between a meter's first and last reading, the missing
+    ones with an estimate.
+
+    An estimate is copied from the nearest filled slot at the same time of day, or
+    of any time if none is; of two equally near, from the earlier one.
+    """
+    slot = F.col("slot")
+    filled = (silver.groupBy("meter_id", F.floor(F.unix_seconds("interval_start_utc") / INTERVAL_SECONDS).alias("slot"))
+              .agg(F.sum("consumption_kwh").alias("kwh")))
+    slots = (filled.groupBy("meter_id").agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
+             .select("meter_id", F.explode(F.sequence("first", "last")).alias("slot"))
+             .join(filled, ["meter_id", "slot"], "left"))
+    reading = F.when(F.col("kwh").isNotNull(), F.struct("slot", "kwh"))
+
+    def nearest(*group):
+        """The nearest filled slot of the group; both sides are running values."""
+        before, after = (F.last(reading, ignorenulls=True).over(
+            Window.partitionBy("meter_id", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+            for order in (slot, slot.desc()))
+        earlier = after.isNull() | (slot - before["slot"] <= after["slot"] - slot)
+        return F.when(earlier & before.isNotNull(), before["kwh"]).otherwise(after["kwh"])
+
+    time_of_day = F.pmod(slot, F.lit(86_400 // INTERVAL_SECONDS))
+    return slots.select("meter_id", F.timestamp_seconds(slot * INTERVAL_SECONDS).alias("slot_start_utc"),
+                        F.coalesce("kwh", nearest(time_of_day), nearest()).alias("consumption_kwh"),
+                        F.col("kwh").isNull().alias("estimated"))
+
+
 def revenue_watchlist(silver: DataFrame, factor: int = 3) -> DataFrame:
     """Meters with tamper flags, suspect readings or unusual consumption.
 

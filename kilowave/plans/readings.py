@@ -150,6 +150,11 @@ def meter_gap_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return MT.meter_gap_report(silver(spark, source_dir))
 
 
+def fill_missing_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each meter's load curve without holes."""
+    return MT.fill_missing_intervals(silver(spark, source_dir))
+
+
 def revenue_watchlist(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meters whose readings may hide lost revenue."""
     return MT.revenue_watchlist(silver(spark, source_dir))

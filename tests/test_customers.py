@@ -5,6 +5,7 @@ import statistics
 
 from kilowave.operators import customers as CU
 from kilowave.operators import quality as Q
+from kilowave.operators.meters import fill_missing_intervals
 from kilowave.operators.quantiles import group_quantiles
 from kilowave.operators.trace import trace_messages
 from tests.helpers import UTC, bronze_rows, reading
@@ -52,3 +53,16 @@ def test_every_message_is_traced(spark):
     assert [rows[k]["outcome"] for k in range(6)] == ["SUPERSEDED", *["SILVER"] * 4, "QUARANTINED"]
     assert rows[0]["silver_offset"] == 1 and rows[5]["event_id"] is None and rows[5]["validation_reason"]
     assert rows[0]["interval_kwh"] == 2.0 and rows[2]["daily_kwh"] == 6.0 and rows[4]["forecast_kwh"] == 0.7
+
+
+def test_missing_intervals_are_estimated(spark):
+    """Compared with trying every filled slot."""
+    day, filled = 96, {0: 1.0, 1: 2.0, 4: 3.0, 97: 5.0, 98: 6.0, 290: 7.0}
+    start = dt.datetime(2026, 3, 6)
+    rows = [("m", start + dt.timedelta(minutes=15 * s), kwh / 2) for s, kwh in filled.items() for _ in range(2)]
+    got = fill_missing_intervals(spark.createDataFrame(rows, "meter_id string, interval_start_utc timestamp, consumption_kwh double"))
+    found = {round((r["slot_start_utc"] - start).total_seconds() / 900): (r["consumption_kwh"], r["estimated"]) for r in got.collect()}
+    for slot in range(291):
+        same = [s for s in filled if (s - slot) % day == 0] or filled
+        assert found.pop(slot) == (filled[min(same, key=lambda s: (abs(s - slot), s))], slot not in filled), slot
+    assert not found
