@@ -31,8 +31,11 @@ from kilowave.llm.components import connected_components
 from kilowave.llm.shingles import shingle_hashes
 from kilowave.llm.storage import near_marks, read_table, stored, tidy
 
-#: Counters for shingle frequencies: a fixed 16 MB, whatever the corpus holds.
-COUNTERS = 1 << 22
+#: Counters for shingle frequencies, one byte each: 16 MB, whatever the corpus holds.
+COUNTER_BITS = 24
+COUNTERS = 1 << COUNTER_BITS
+#: The count that each value of such a byte stands for: eight steps per doubling.
+COUNT_OF = 2 ** (np.arange(256) / 8) - 1
 SEGMENTS = 64
 FAN_IN = 64
 #: Shingles that more documents hold are aggregated before they are shuffled.
@@ -40,35 +43,55 @@ FREQUENT = 100_000
 
 
 def cells(tokens: np.ndarray) -> np.ndarray:
-    return (tokens >> np.uint64(64 - 22)).astype(np.int64)
+    return (tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """Counts with their low bytes together, then the next ones: most are small."""
+    planes = counts.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return zlib.compress(planes.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), dtype=np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How many documents hold a shingle of each counter, over all documents."""
+    """About how many documents hold a shingle of each counter, over all
+    documents, as indexes of ``COUNT_OF``."""
     width = COUNTERS // SEGMENTS
     schema = "segment int, share bigint, counts binary"
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(COUNTERS, dtype=np.uint32)
+        total = np.zeros(COUNTERS, dtype=np.uint16)
         for batch in batches:
             for text in batch["text"]:
-                np.add.at(total, cells(shingle_hashes(text)), 1)
+                own = cells(shingle_hashes(text))
+                total[own] = np.minimum(total[own], 65534) + 1
         yield pd.DataFrame({"segment": range(SEGMENTS), "share": TaskContext.get().partitionId(), "counts": [
-            zlib.compress(part.tobytes(), 1) for part in total.reshape(SEGMENTS, width)]})
+            packed(part) for part in total.reshape(SEGMENTS, width)]})
 
-    def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(width, dtype=np.uint32)
+    def added(rows: pd.DataFrame) -> np.ndarray:
+        total = np.zeros(width, dtype=np.uint64)
         for part in rows["counts"]:
-            total += np.frombuffer(zlib.decompress(part), dtype=np.uint32)
+            total += unpacked(part)
+        return np.minimum(total, 2 ** 32 - 1)
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"segment": rows["segment"].iloc[:1], "share": rows["share"].iloc[:1] // FAN_IN,
-                             "counts": [zlib.compress(total.tobytes(), 1)]})
+                             "counts": [packed(added(rows))]})
+
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        steps = np.minimum(np.rint(8 * np.log2(1.0 + added(rows))), 255).astype(np.uint8)
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "counts": [steps.tobytes()]})
 
     parts = docs.mapInPandas(count, schema)
-    for _ in range(3):  # each pass adds up the counts of FAN_IN neighbouring tasks
+    for _ in range(2):  # each pass adds up the counts of FAN_IN neighbouring tasks
         parts = parts.groupBy("segment", F.floor(F.col("share") / FAN_IN)).applyInPandas(add, schema)
-    total = np.zeros((SEGMENTS, width), dtype=np.uint32)
-    for row in parts.collect():  # one row per segment and FAN_IN ** 3 tasks
-        total[row["segment"]] += np.frombuffer(zlib.decompress(row["counts"]), dtype=np.uint32)
+    total = np.zeros((SEGMENTS, width), dtype=np.uint8)
+    for row in parts.groupBy("segment").applyInPandas(finish, "segment int, counts binary").collect():
+        total[row["segment"]] = np.frombuffer(row["counts"], dtype=np.uint8)
     return total.ravel()
 
 
@@ -85,7 +108,7 @@ def indexed_sets(docs: DataFrame, shared: Broadcast, percent: int, frequent: int
     made of shingles that others hold too; the first ``rare`` shingles of a
     prefix are in at most ``frequent`` documents by the ``shared`` counts.
     """
-    mean = float(shared.value.mean())
+    mean = sum(COUNT_OF[part].sum() for part in shared.value.reshape(SEGMENTS, -1)) / COUNTERS
     usual = mean + 3 * math.sqrt(mean)
     fields = [("doc_id", pa.int64()), ("n", pa.int64()), ("name", pa.int64()), ("needed", pa.int32()),
               ("rare", pa.int32()), ("typical", pa.float64()), ("prefix", pa.list_(pa.int64()))]
@@ -104,7 +127,7 @@ def indexed_sets(docs: DataFrame, shared: Broadcast, percent: int, frequent: int
                     seen.add(name)
                     often = frequencies[cells(own)]
                     order = np.argsort(often, kind="stable")
-                    often = often[order].astype(float)
+                    often = COUNT_OF[often[order]]
                     overlap = -(-percent * n // 100)
                     needed = matches_needed(often, usual, n, overlap)
                     often = often[:n - overlap + needed]
@@ -138,16 +161,22 @@ def shared_postings(indexed: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 
 def promising(pairs: DataFrame, indexed: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose lengthened prefixes share as much as they must."""
+    """The pairs ``a, b`` whose lengthened prefixes share as much as they must.
+
+    Only 31 bits of each shingle travel.  Two shingles of a set that agree in
+    them are ``clashes``, and a pair may share that many fewer.
+    """
     def side(name: str) -> DataFrame:
         near, _ = near_marks(indexed.where("needed IS NOT NULL"), pairs.select(F.col(name).alias("name")), "name")
+        near = near.withColumn("prefix", F.expr("transform(prefix, token -> int(token & 2147483647L))"))
+        near = near.withColumn("clashes", F.expr("size(prefix) - size(array_distinct(prefix))"))
         return near.groupBy("name").agg(*[F.first(c).alias(f"{c}_{name}") for c in (
-            "n", "needed", "prefix")]).withColumnRenamed("name", name)
+            "n", "needed", "clashes", "prefix")]).withColumnRenamed("name", name)
 
     overlap = f"ceil({percent} * (n_a + n_b) / {100 + percent}.0D)"
     a, b = (f"slice(prefix_{k}, 1, int(n_{k} - {overlap}) + least(needed_a, needed_b))" for k in "ab")
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(f"size(array_intersect({a}, {b})) >= least(needed_a, needed_b)").select("a", "b"))
+            .where(f"size(array_intersect({a}, {b})) >= least(needed_a, needed_b) - clashes_a").select("a", "b"))
 
 
 @lru_cache(maxsize=64)
@@ -209,8 +238,8 @@ def shingle_components(docs: DataFrame, percent: int = 75, id_col: str = "doc_id
     roots = connected_components(edges)
 
     # Pairs across components; within one, nothing is left to find.
-    postings = postings.join(roots.withColumnRenamed("node", "name"), "name", "left").withColumn(
-        "root", F.coalesce("root", "name"))
+    postings = postings.drop("centre", "n_centre").join(
+        roots.withColumnRenamed("node", "name"), "name", "left").withColumn("root", F.coalesce("root", "name"))
     sizes = postings.groupBy("token", "root").agg(F.count(F.lit(1)).alias("members"))
     largest = sizes.groupBy("token").agg(F.max(F.struct("members", "root"))["root"].alias("main"),
                                          F.count(F.lit(1)).alias("roots"))

@@ -1,6 +1,8 @@
 import random
 import re
 
+import numpy as np
+
 from kilowave.llm import shingle_join
 from tests.llm.samples import prose
 
@@ -45,3 +47,8 @@ def test_components_equal_all_pairs(spark):
         rows = shingle_join.shingle_components(docs, frequent=frequent).collect()
         assert {r["doc_id"]: (r["component_id"], r["n_shingles"]) for r in rows} == {
             k: (root[k], sizes[k]) for k in range(len(texts))}
+
+
+def test_counts_survive_packing():
+    counts = np.array([0, 1, 255, 256, 70_000, 2 ** 32 - 1])
+    assert shingle_join.unpacked(shingle_join.packed(counts)).tolist() == counts.tolist()
