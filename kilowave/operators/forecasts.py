@@ -73,6 +73,25 @@ def latest_stored(predictions: DataFrame) -> DataFrame:
             .select(*PREDICTION_KEYS, "p.prediction_kwh", "p.scored_at"))
 
 
+def compare_versions(candidate: DataFrame, predictions: DataFrame, mean_target: float) -> DataFrame:
+    """A new model beside every stored version, on the readings both forecast.
+
+    ``candidate`` holds the new model's ``prediction`` and the true
+    ``target_next_kwh`` per meter and interval start.  Versions without a common
+    reading give no row; ``mean_mae`` is the error of always saying ``mean_target``.
+    """
+    new = candidate.select("meter_id", forecast_slot("interval_start_utc").alias("interval_start_utc"),
+                           clamp_forecast(F.col("prediction")).alias("candidate_kwh"), "target_next_kwh")
+    pairs = latest_stored(predictions).join(new, ["meter_id", "interval_start_utc"])
+    stored, fresh = (F.col(c) - F.col("target_next_kwh") for c in ("prediction_kwh", "candidate_kwh"))
+    return (pairs.groupBy("model_version")
+            .agg(F.count(F.lit(1)).alias("pairs"),
+                 F.avg(F.abs(stored)).alias("stored_mae"), F.sqrt(F.avg(stored * stored)).alias("stored_rmse"),
+                 F.avg(F.abs(fresh)).alias("candidate_mae"), F.sqrt(F.avg(fresh * fresh)).alias("candidate_rmse"),
+                 F.avg(F.abs(F.col("target_next_kwh") - F.lit(mean_target))).alias("mean_mae"))
+            .withColumn("candidate_better", F.col("candidate_mae") < F.col("stored_mae")))
+
+
 def forecast_error(predictions: DataFrame, silver: DataFrame,
                    drift_factor: float = 1.5) -> DataFrame:
     """MAE, RMSE and bias per model version and UTC day, with drift flags.

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from kilowave.operators import features as FT
 from kilowave.operators import forecaster as M
-from kilowave.operators.forecasts import PREDICTION_COLUMNS, PREDICTION_KEYS
-from kilowave.plans.readings import silver
+from kilowave.operators.forecasts import PREDICTION_COLUMNS, PREDICTION_KEYS, compare_versions
+from kilowave.operators.quality import check_bronze, silver_readings
+from kilowave.plans.readings import messages, silver
 from kilowave.plans.refresh import new_lakehouse
 from kilowave.session import checkpoint_root
+from kilowave.sources.files import read_table
+from kilowave.sources.log import land_bronze
 from kilowave.sources.tables import Lakehouse
 
 CANDIDATE_VERSION = "candidate-v1"
@@ -104,3 +107,23 @@ def score_next_interval(spark: SparkSession, source_dir: str, model_path: str |
     lake.upsert("ml", "meter_predictions", forecasts, list(PREDICTION_KEYS))
     return (lake.table("ml", "meter_predictions")
             .where(F.col("model_version") == CANDIDATE_VERSION).select(*PREDICTION_COLUMNS))
+
+
+def promotion_review(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a model on all days but the newest, and compare it on that day with
+    every stored version.
+
+    The model is saved under its run id; nothing is promoted.  Both logs count, a
+    position that is in both once.
+    """
+    lake = new_lakehouse(spark, "promotion")
+    log = messages(spark, source_dir).unionByName(messages(spark, source_dir, "archived_messages"))
+    usable = FT.usable_readings(silver_readings(check_bronze(land_bronze(log))))
+    features = _stored_features(lake, FT.time_lag_features(usable))
+    newest = features.agg(F.max("reading_date")).first()[0]
+    train, test = features.where(F.col("reading_date") < newest), features.where(F.col("reading_date") == newest)
+    model = M.train_forecaster(M.require_rows(train, "training period"))
+    path = M.save_model(model, f"{lake.root}/models", M.run_id())
+    mean_target = train.agg(F.avg(M.LABEL)).first()[0]
+    return compare_versions(M.load_model(path).transform(test), read_table(spark, source_dir, "meter_forecasts"),
+                            mean_target)

@@ -103,7 +103,13 @@ WINDOW_TABLES: dict[tuple[str, str], tuple[list[tuple[str, str]], str | None]] =
         ("window_start", _TS), ("window_end", _TS), ("meter_id", _S), ("consumption_kwh", _D), ("demand_kw", _D),
         ("reading_count", _L), ("reading_date", _DT)], "reading_date"),
 }
-TABLES = LAYER_TABLES | WORK_TABLES | WINDOW_TABLES
+# Alerts as messages raised them, created when the alert stream first runs.
+ALERT_TABLES: dict[tuple[str, str], tuple[list[tuple[str, str]], str | None]] = {
+    ("silver", "raised_alert"): ([
+        ("event_id", _S), ("device_event_type", _S), ("meter_id", _S), ("interval_start_utc", _TS),
+        ("ingested_at", _TS), ("stream_offset", _L), ("stream_partition", _S)], "stream_partition"),
+}
+TABLES = LAYER_TABLES | WORK_TABLES | WINDOW_TABLES | ALERT_TABLES
 #: Partitioned tables with a lookup: their key, and the lookup table.
 LOOKUPS = {("silver", "interval_reading"): ("event_id", ("silver", "event_location")),
            ("silver", "first_delivery"): ("event_id", ("silver", "first_delivery_location"))}
