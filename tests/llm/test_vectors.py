@@ -75,3 +75,18 @@ def test_join_equals_all_pairs(spark, vectors, monkeypatch):
     rows = vector_join.join_vectors(spark.createDataFrame(vectors + odd(5_000), SCHEMA)).collect()
     assert {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in rows} == want
     assert vector_join.join_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_join_never_shuffles_blocks(spark, vectors):
+    frame = spark.createDataFrame(vectors, SCHEMA).selectExpr("vec_id", "embedding AS vector", "1L AS copies",
+                                                              "vec_id DIV 64 AS block")
+    blocks = vector_join.stored(vector_join.blocks_of(frame, np.eye(16)[:, :8], 5), "blocks")
+    pairs = vector_join.close_blocks(blocks, 10.0)
+    assert pairs.count() == 15 * 16 / 2
+    assert "Exchange" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_join_ignores_the_sign_of_zeros(spark):
+    rows = [(1, [0.0, 1.0], None), (2, [-0.0, 1.0], None), (3, [1.0, -0.0], None)]
+    got = vector_join.join_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
