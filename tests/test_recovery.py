@@ -8,6 +8,7 @@ from kilowave.operators import quality as Q
 from kilowave.plans import forecasting, refresh
 from kilowave.plans.refresh import new_lakehouse
 from kilowave.sources.tables import Lakehouse
+from kilowave.streaming import ingest
 from kilowave.streaming.refine import refine_handler
 from tests.helpers import UTC, b64, bronze_rows, normalise, reading
 from tests.test_log import MSG_SCHEMA, T0
@@ -55,6 +56,37 @@ def test_redelivered_batch_completes_every_layer(spark, batch, expected, monkeyp
     assert contents(lake) == expected
 
 
+def test_ingest_looks_only_near_the_positions_of_a_batch(spark, batch, monkeypatch):
+    lake = new_lakehouse(spark, "indexed")
+    ingest.land(lake, batch.where("log_offset = 0"))
+    handle = ingest.ingest_handler(lake, "g")
+    handle(batch, 0)
+    read, table = [], Lakehouse.table
+    monkeypatch.setattr(Lakehouse, "table", lambda self, *name: read.append(name) or table(self, *name))
+    handle(batch.unionByName(batch.selectExpr("log_partition", f"log_offset + {ingest.SPAN} AS log_offset", "msg_key",
+                                              "msg_value", "published_at")), 1)
+    assert read == [ingest.LANDED]
+    offsets = [r[0] for r in table(lake, "bronze", "meter_reading").select("stream_offset").collect()]
+    assert sorted(offsets) == [0, 1, 2, ingest.SPAN, ingest.SPAN + 1, ingest.SPAN + 2]
+
+
+def test_ingest_after_a_stop_between_two_writes(spark, batch, monkeypatch):
+    lake = new_lakehouse(spark, "halfway")
+    handle, append = ingest.ingest_handler(lake, "g"), Lakehouse.append
+
+    def stop(self, *args):
+        if args[:2] == ingest.LANDED:
+            raise ConnectionError("stopped before the positions were noted")
+        append(self, *args)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Lakehouse, "append", stop)
+        with pytest.raises(ConnectionError):
+            handle(batch, 0)
+    handle(batch, 0)
+    assert lake.count("bronze", "meter_reading") == 3
+
+
 def moved(event, day, meter="MTR-1", **more):
     start = f"2026-03-0{day}T00:00:00+00:00"
     return reading(event_id=event, meter_id=meter, interval_start_utc=start, interval_end_utc=start.replace("00:00:", "00:15:", 1), **more)
