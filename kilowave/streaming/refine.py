@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from kilowave.plans.refresh import refine
+from kilowave.plans.refresh import BRONZE_KEYS, refine
 from kilowave.sources import log as L
 from kilowave.sources.tables import Lakehouse
 from kilowave.streaming.consume import consume
-from kilowave.streaming.ingest import commit, land
+from kilowave.streaming.ingest import commit
 
 
 def refine_handler(lake: Lakehouse, group: str):
@@ -17,11 +17,13 @@ def refine_handler(lake: Lakehouse, group: str):
     and Gold for what it touched, then commit its offsets.
 
     The whole batch is refined, not only what is new to Bronze: a redelivered
-    batch may have landed there just before a crash.
+    batch may have landed there just before a crash.  Its messages are decoded
+    once, for Bronze and for the refresh.
     """
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        land(lake, batch)
-        refine(lake, L.land_bronze(batch), full=False)
+        rows = L.land_bronze(batch).checkpoint()
+        lake.insert_if_absent("bronze", "meter_reading", rows, BRONZE_KEYS, near=L.same_range(batch))
+        refine(lake, rows, full=False)
         commit(lake, batch, group)
     return handle
 

@@ -9,6 +9,7 @@ from kilowave.plans import forecasting, refresh
 from kilowave.plans.refresh import new_lakehouse
 from kilowave.sources.tables import Lakehouse
 from kilowave.streaming import ingest
+from kilowave.streaming import refine as streaming_refine
 from kilowave.streaming.refine import refine_handler
 from tests.helpers import UTC, b64, bronze_rows, normalise, reading
 from tests.test_log import MSG_SCHEMA, T0
@@ -56,6 +57,14 @@ def test_redelivered_batch_completes_every_layer(spark, batch, expected, monkeyp
     assert contents(lake) == expected
 
 
+def test_refresh_reads_a_batch_that_is_decoded_already(spark, batch, monkeypatch):
+    refined = []
+    monkeypatch.setattr(streaming_refine, "refine", lambda lake, rows, **_: refined.append(rows))
+    refine_handler(new_lakehouse(spark, "decoded"), "g")(batch, 0)
+    plan = refined[0]._jdf.queryExecution().toString()
+    assert refined[0].count() == 3 and "unbase64" not in plan and "Aggregate" not in plan
+
+
 def test_ingest_looks_only_near_the_positions_of_a_batch(spark, batch, monkeypatch):
     lake = new_lakehouse(spark, "indexed")
     ingest.land(lake, batch.where("log_offset = 0"))
