@@ -122,22 +122,22 @@ def read_after_offsets(messages: DataFrame, commits: DataFrame, group: str,
     Partitions without a commit are read from the oldest message.  Without
     ``partitions`` all are read, and without ``max_per_partition`` all of their
     messages.  Committed messages are dropped before anything is shuffled: the
-    offsets are one row per log partition.  A cap is a per-partition top-k, so
-    even a partition holding a third of the log ships only that many rows per
-    task.
+    offsets are one row per log partition.  A cap first finds the last offset to
+    read in each partition, from the offsets alone, so that bodies beyond it are
+    never shuffled, however long the log.
     """
     if partitions is not None:
         messages = messages.where(F.col("log_partition").isin([str(p) for p in partitions]))
     offsets = F.broadcast(group_offsets(commits, group))
-    after = distinct_positions(
-        messages.join(offsets, "log_partition", "left")
-        .where(F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset")))
-        .drop("last_offset"))
-    if max_per_partition is None:
-        return decode_messages(after)
-    rank = F.row_number().over(Window.partitionBy("log_partition").orderBy("log_offset"))
-    capped = after.withColumn("_n", rank).where(F.col("_n") <= max_per_partition).drop("_n")
-    return decode_messages(capped)
+    after = (messages.join(offsets, "log_partition", "left")
+             .where(F.col("last_offset").isNull() | (F.col("log_offset") > F.col("last_offset")))
+             .drop("last_offset"))
+    if max_per_partition is not None:
+        rank = F.dense_rank().over(Window.partitionBy("log_partition").orderBy("log_offset"))
+        ends = (after.select(*POSITION, rank.alias("_n")).where(F.col("_n") <= max_per_partition)
+                .groupBy("log_partition").agg(F.max("log_offset").alias("_end")))
+        after = after.join(F.broadcast(ends), "log_partition").where("log_offset <= _end").drop("_end")
+    return decode_messages(distinct_positions(after))
 
 
 def commit_rows(batch: DataFrame, group: str, partition_col: str = "log_partition",

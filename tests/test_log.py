@@ -55,6 +55,13 @@ def test_read_after_offsets_cap_and_partitions(spark):
     assert got == [("0", 5), ("0", 6), ("0", 7), ("1", 0), ("1", 1), ("1", 2)]
 
 
+def test_capped_read_ranks_offsets_without_bodies(spark):
+    msgs = spark.createDataFrame([("0", o, None, b64(b"{}"), T0) for o in range(4)], MSG_SCHEMA)
+    out = L.read_after_offsets(msgs, spark.createDataFrame([], COMMIT_SCHEMA), "g", max_per_partition=2)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.count() == 2 and plan.index("first(msg_value") < plan.index("Window")
+
+
 def test_every_partition_is_read_by_default(spark):
     msgs = [(str(p), 0, None, b64(b"{}"), T0) for p in (0, 15, 16, 99)]
     out = L.read_after_offsets(spark.createDataFrame(msgs, MSG_SCHEMA),
