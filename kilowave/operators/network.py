@@ -10,6 +10,7 @@ from kilowave.contract import INTERVAL_MINUTES
 from kilowave.functions.numeric import exact_avg, exact_sum
 from kilowave.operators.dimensions import newest_values
 from kilowave.operators.forecasts import latest_stored
+from kilowave.session import checkpoint_root
 
 INTERVALS_PER_HOUR = 60 // INTERVAL_MINUTES
 
@@ -48,8 +49,12 @@ def outage_triage(silver: DataFrame, outage_hours: int = 24, silent_hours: int =
     A service point is affected by reported outage minutes within
     ``outage_hours``, by an inactive meter, or by no reading for
     ``silent_hours``.  It belongs to the transformer of its newest reading.
+    The readings are needed twice, so the columns used are stored first.
     """
-    silver = silver.where("service_point_id IS NOT NULL")
+    checkpoint_root(silver.sparkSession)
+    silver = (silver.where("service_point_id IS NOT NULL")
+              .select("service_point_id", "event_id", "interval_start_utc", "transformer_id", "meter_status",
+                      "outage_minutes").checkpoint())
     newest = silver.agg(F.max("interval_start_utc")).scalar()
     start = F.col("interval_start_utc")
     minutes = F.when((F.col("outage_minutes") > 0)

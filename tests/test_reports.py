@@ -68,6 +68,11 @@ def test_triage_counts_each_point_once(spark):
     assert tuple(row) == ("TRF-1", 3, 2, 1, 7, 1, 1)
 
 
+def test_triage_computes_the_readings_once(spark):
+    triage = N.outage_triage(silver_of(spark, [at(0, outage_minutes=5)]))
+    assert triage.count() == 1 and "Window" not in triage._jdf.queryExecution().toString()
+
+
 def test_capacity_forecast_looks_only_back(spark):
     silver = silver_of(spark, [at(0, consumption_kwh=1.0), at(0, consumption_kwh=2.0, meter_id="M2"),
                                at(30, consumption_kwh=9.0)])
