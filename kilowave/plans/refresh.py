@@ -109,10 +109,11 @@ def merge_silver(lake: Lakehouse, candidates: DataFrame) -> DataFrame:
     as new: what depends on it may still be missing.  Only the dates that the
     candidates touch are read and rewritten.
     """
-    dates = lake.partitions_of("silver", "interval_reading", candidates, ["event_id"])
+    arrived = candidates.select("event_id", "reading_date").checkpoint()
+    dates = lake.partitions_of("silver", "interval_reading", arrived, ["event_id"])
     stored = lake.table("silver", "interval_reading").select(*C.SILVER_COLUMNS)
     touched = stored.where(F.col("reading_date").isin(dates))
-    touched = touched.join(candidates.select("event_id"), "event_id", "left_semi")
+    touched = touched.join(arrived, "event_id", "left_semi")
     both = touched.withColumn("_stored", F.lit(True)).unionByName(
         candidates.select(*C.SILVER_COLUMNS).withColumn("_stored", F.lit(False)))
     winners = Q.dedupe_events(both, first=[F.col("_stored")]).where(~F.col("_stored")).drop("_stored")
@@ -142,8 +143,7 @@ def refresh_gold(lake: Lakehouse, dates: list | None) -> None:
     """Recompute interval and daily Gold, fully or for ``dates`` only."""
     silver = lake.table("silver", "interval_reading")
     if dates is None:
-        intervals = R.interval_usage(silver).checkpoint()
-        lake.overwrite("gold", "meter_interval_usage", intervals)
+        lake.overwrite("gold", "meter_interval_usage", R.interval_usage(silver))
         lake.overwrite("gold", "service_point_daily_usage",
                        R.daily_usage(lake.table("gold", "meter_interval_usage")))
         return
@@ -239,7 +239,8 @@ def refresh_stored(lake: Lakehouse, messages: DataFrame) -> DataFrame:
     copied before the refresh and compared with the result.
     """
     rows = L.land_bronze(messages).checkpoint()
-    dates = lake.partitions_of("silver", "interval_reading", Q.silver_readings(Q.check_bronze(rows)), ["event_id"])
+    arrived = Q.silver_readings(Q.check_bronze(rows)).select("event_id", "reading_date").checkpoint()
+    dates = lake.partitions_of("silver", "interval_reading", arrived, ["event_id"])
 
     def scope(name: tuple[str, str]) -> DataFrame:
         table = lake.table(*name)

@@ -307,6 +307,9 @@ class Lakehouse:
         if (layer, table) in LOOKUPS:
             self._remember_locations(layer, table, src)
         scope = target.where(F.col(part).isin(affected))
+        if scope.isEmpty():  # nothing is read from what is written, so no copy is needed
+            self.overwrite_partitions(layer, table, src, affected)
+            return affected
         kept = scope.join(key_rows, keys, "left_anti")
         merged = self._aligned(kept, layer, table).unionByName(
             self._aligned(src, layer, table)).checkpoint()

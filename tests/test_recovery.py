@@ -65,6 +65,18 @@ def test_refresh_reads_a_batch_that_is_decoded_already(spark, batch, monkeypatch
     assert refined[0].count() == 3 and "unbase64" not in plan and "Aggregate" not in plan
 
 
+def test_stored_refresh_looks_dates_up_for_rows_computed_once(spark, batch, monkeypatch):
+    looked_up, original = [], Lakehouse.partitions_of
+
+    def partitions_of(self, layer, table, rows, keys):
+        looked_up.append(rows._jdf.queryExecution().toString())
+        return original(self, layer, table, rows, keys)
+    monkeypatch.setattr(Lakehouse, "partitions_of", partitions_of)
+    report = {r.table_name: r for r in refresh.refresh_stored(new_lakehouse(spark, "looked-up"), batch).collect()}
+    assert report["silver.interval_reading"].rows_added == 2
+    assert len(looked_up) == 2 and not any("Window" in plan for plan in looked_up)
+
+
 def test_ingest_looks_only_near_the_positions_of_a_batch(spark, batch, monkeypatch):
     lake = new_lakehouse(spark, "indexed")
     ingest.land(lake, batch.where("log_offset = 0"))
