@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from kilowave import contract as C
-from kilowave.functions.time import align_interval, forecast_slot
+from kilowave.functions.time import align_interval, forecast_slot, utc_date
 from kilowave.operators import quality as Q
 from kilowave.plans.refresh import QUARANTINE_KEYS
 from kilowave.sources import log as L
@@ -36,6 +36,16 @@ def first_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_rank", F.row_number().over(order)).where("_rank = 1").drop("_rank")
 
 
+def on_time_or_late(checked: DataFrame) -> DataFrame:
+    """What the windows and the quarantine take from valid readings, late ones with
+    their raw text: few bytes to keep, so that a batch is parsed only once."""
+    is_late = F.col("validation_reason") == Q.LATE_ARRIVAL
+    return checked.where(is_late | (F.col("validation_reason") == "")).select(
+        "event_id", "meter_id", "interval_start_utc", "consumption_kwh", "demand_kw", "ingested_at",
+        "stream_partition", "stream_offset", "stream_key", F.when(is_late, F.col("raw_value")).alias("raw_value"),
+        "validation_reason", utc_date(F.col("interval_start_utc")).alias("reading_date"))
+
+
 def usage_per_window(firsts: DataFrame) -> DataFrame:
     """Energy, peak demand and readings per 15-minute window and meter."""
     start = align_interval("interval_start_utc")
@@ -50,11 +60,11 @@ def usage_handler(lake: Lakehouse, lateness_hours: int):
     windows of the dates that may have changed.  A batch delivered again leaves
     the same rows: an event's earlier dates are looked up, not remembered."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        checked = Q.check_bronze(L.land_bronze(batch), lateness_hours)
+        checked = on_time_or_late(Q.check_bronze(L.land_bronze(batch), lateness_hours)).checkpoint()
         late = checked.where(F.col("validation_reason") == Q.LATE_ARRIVAL)
         lake.insert_if_absent("bronze", "meter_reading_quarantine", Q.quarantine_rows(late), QUARANTINE_KEYS)
 
-        valid = Q.to_silver_columns(checked.where(F.col("validation_reason") == ""))
+        valid = checked.where(F.col("validation_reason") == "")
         arrived = first_copies(valid.select(*lake.columns(*FIRST))).checkpoint()
         dates = lake.partitions_of(*FIRST, arrived, ["event_id"])
         if not dates:

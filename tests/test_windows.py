@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from kilowave import contract as C
 from kilowave.plans.refresh import new_lakehouse
@@ -67,3 +68,17 @@ def test_batch_delivered_again_after_a_stop(spark, lake, monkeypatch):
             handle(earlier, 1)
     handle(earlier, 1)
     assert usage(lake) == {(7, 0, "MTR-1"): (0.5, 1)}
+
+
+def test_batch_is_read_once(spark, lake):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        read.add(1)
+        return body
+
+    batch = messages(spark, (1, 0, at(1, event_id="old")), (2, 0, at(23, event_id="new")))
+    WN.usage_handler(lake, 20)(batch.withColumn("msg_value", counted.asNondeterministic()("msg_value")), 0)
+    assert usage(lake) == {(6, 23, "MTR-1"): (0.5, 1)}
+    assert read.value == 2
