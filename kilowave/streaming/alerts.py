@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from kilowave.operators import quality as Q
@@ -24,14 +25,27 @@ TOPICS = {"OUTAGE_RESTORED": "alert.outage.restored", "TAMPER_ALERT": "alert.tam
 OTHER_TOPIC = "alert.device"
 
 
+def raised_alerts(messages: DataFrame) -> DataFrame:
+    """One row per valid message and device event that it reports.
+
+    Most messages report none, so their events are read before all other fields.
+    A message that was delivered twice gives its rows twice: dropping copies among
+    the few alerts shuffles no bodies.
+    """
+    bronze = L.to_bronze(L.decode_messages(messages))
+    bodies = bronze.select("*", Q.raw_fields(F.col("raw_value"), ["device_events"]).alias("_raw"))
+    events = Q.typed_field(F.col("_raw.device_events"), T.ArrayType(T.StringType()))
+    reported = bodies.select(*bronze.columns,
+                             F.explode(F.array_distinct(F.array_compact(events))).alias("device_event_type"))
+    checked = Q.validate_readings(Q.parse_readings(reported, keep=reported.columns))
+    return checked.where(F.col("validation_reason") == "")
+
+
 def alert_handler(lake: Lakehouse):
     """foreachBatch handler: store the alerts that a batch of messages raises."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        checked = Q.check_bronze(L.land_bronze(batch))
-        valid = Q.to_silver_columns(checked.where(F.col("validation_reason") == ""))
-        raised = valid.withColumn("device_event_type",
-                                  F.explode(F.array_distinct(F.array_compact("device_events"))))
-        lake.insert_if_absent(*RAISED, raised.select(*lake.columns(*RAISED)), RAISED_KEYS, near=L.same_range(batch))
+        raised = raised_alerts(batch).select(*lake.columns(*RAISED))
+        lake.insert_if_absent(*RAISED, raised, RAISED_KEYS, near=L.same_range(batch))
     return handle
 
 

@@ -40,6 +40,15 @@ def test_each_alert_reaches_active_subscriptions_once(spark):
         ("b", "OUTAGE_RESTORED", "ops", "alert.outage.restored", "MTR-1")]
 
 
+def test_alerts_are_found_without_shuffling_messages(spark):
+    batch = messages(spark, (5, 20, reading(event_id="a", device_events=["TAMPER_ALERT", "LOW_BATTERY"])),
+                     (6, 21, reading(event_id="b")), (7, 22, reading(event_id="c", device_events=None)))
+    raised = AL.raised_alerts(batch)
+    assert "Exchange" not in raised._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.event_id, r.device_event_type) for r in raised.collect()) == [
+        ("a", "LOW_BATTERY"), ("a", "TAMPER_ALERT")]
+
+
 def test_versions_are_compared_on_common_readings(spark):
     at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
     candidate = spark.createDataFrame([("m", at(0), -1.0, 1.0), ("m", at(15), 2.0, 4.0), ("n", at(0), 5.0, 5.0)],
