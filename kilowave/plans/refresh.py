@@ -178,6 +178,17 @@ def readmit_replayed(lake: Lakehouse, checked: DataFrame) -> DataFrame:
     return checked.where(~is_late).unionByName(late.withColumn("validation_reason", reason).drop("_replayed"))
 
 
+#: All that quarantine and Silver take from Bronze: one of its three copies of a body.
+REFINED = ("stream_partition", "stream_offset", "stream_key", "raw_value", "ingested_at")
+
+
+def checked_rows(bronze_rows: DataFrame, late_after_hours: int | None = None) -> DataFrame:
+    """Checked Bronze rows that are small enough to keep: only rejected messages
+    still have their raw text."""
+    checked = Q.check_bronze(bronze_rows.select(*REFINED), late_after_hours)
+    return checked.withColumn("raw_value", F.when(F.col("validation_reason") != "", F.col("raw_value")))
+
+
 def refine(lake: Lakehouse, bronze_rows: DataFrame | None = None,
            late_after_hours: int | None = None, full: bool = True) -> list:
     """One refresh from Bronze rows into quarantine, Silver, dimensions,
@@ -185,7 +196,7 @@ def refine(lake: Lakehouse, bronze_rows: DataFrame | None = None,
     all of Silver; otherwise only touched keys and dates are recomputed.
     Returns the Silver dates the run touched."""
     bronze_rows = lake.table("bronze", "meter_reading") if bronze_rows is None else bronze_rows
-    checked = Q.check_bronze(bronze_rows, late_after_hours).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = checked_rows(bronze_rows, late_after_hours).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = checked if late_after_hours is None else readmit_replayed(lake, checked)
         lake.insert_if_absent("bronze", "meter_reading_quarantine", Q.quarantine_rows(rows), QUARANTINE_KEYS)
@@ -341,7 +352,9 @@ def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     lake.insert_if_absent("bronze", "meter_reading", L.land_bronze(before), BRONZE_KEYS)
     refine(lake)
     stored = lake.table("bronze", "meter_reading").select(*BRONZE_KEYS)
-    batch = L.land_bronze(after).join(stored, list(BRONZE_KEYS), "left_anti").checkpoint()
+    landed = L.land_bronze(after)
+    new = landed.select(*BRONZE_KEYS).join(stored, list(BRONZE_KEYS), "left_anti").checkpoint()
+    batch = landed.join(new, list(BRONZE_KEYS), "left_semi")
     lake.insert_if_absent("bronze", "meter_reading", batch, BRONZE_KEYS)
     refine(lake, batch, full=False)
     cols = [c for c in ("reading_date", "service_point_id", "region_code", "feeder_id",
@@ -372,7 +385,7 @@ def replay(lake: Lakehouse, reasons: Iterable[str]) -> int:
     quarantine = lake.table("bronze", "meter_reading_quarantine")
     chosen = quarantine.where(F.col("validation_reason").isin(reasons)).select(*QUARANTINE_KEYS)
     rows = lake.table("bronze", "meter_reading").join(chosen, list(QUARANTINE_KEYS), "left_semi")
-    checked = Q.check_bronze(rows).checkpoint()
+    checked = checked_rows(rows).checkpoint()
     passing = checked.where(F.col("validation_reason") == "")
     n = passing.count()
     if n == 0:

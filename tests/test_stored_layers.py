@@ -2,6 +2,7 @@ import pytest
 
 from kilowave.plans import layers, readings, refresh
 from kilowave.sources import log as L
+from tests.helpers import bronze_rows, reading
 
 RUN_TIMES = ("refreshed_at", "updated_at", "quarantined_at")
 
@@ -37,3 +38,11 @@ def test_refresh_of_a_filled_lakehouse(spark, sf001):
         assert same_rows(lake.table(*name), full.table(*name))
     for name, keys in refresh.REWRITTEN.items():
         assert tuple(refresh.compare_rows(lake.table(*name), full.table(*name), keys).first()) == (0, 0, 0)
+
+
+def test_a_refresh_keeps_raw_text_of_rejected_messages_only(spark):
+    bodies = bronze_rows(spark, [reading(), reading(meter_id=None), "no json"])
+    checked = refresh.checked_rows(bodies)
+    assert not {"raw_bytes", "payload_json"} & set(checked.columns)
+    assert [(r.validation_reason == "", r.raw_value is None) for r in checked.orderBy("stream_offset").collect()] == [
+        (True, True), (False, False), (False, False)]
